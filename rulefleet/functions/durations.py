@@ -21,5 +21,5 @@ def duration_seconds(col: Column | str, default: int = 0, trim: bool = True) ->
         c = F.trim(c)
     n = F.regexp_extract(c, DURATION_PATTERN, 1)
     unit = F.regexp_extract(c, DURATION_PATTERN, 2)
-    secs = F.try_cast(n, "bigint") * F.when(unit == "m", F.lit(60)).otherwise(F.lit(1))
+    secs = n.try_cast("bigint") * F.when(unit == "m", F.lit(60)).otherwise(F.lit(1))
     return F.when(c.rlike(DURATION_PATTERN), secs).otherwise(F.lit(default).cast("bigint"))
