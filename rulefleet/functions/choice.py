@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 
 def draw_index(name: str, keys: Sequence[Column | str], k: int, seed: int = 42) -> Column:
     """Index in ``[0, k)`` drawn uniformly from (seed, name, keys)."""
-    parts = [F.lit(f"{seed}:{name}")] + [
-        (F.col(c) if isinstance(c, str) else c).cast("string") for c in keys]
+    cols = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in keys]
+    parts = [F.lit(f"{seed}:{name}")] + cols
     digest = F.md5(F.concat_ws(":", *parts))
     h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.pmod(h, F.lit(k))
+    known = F.lit(True)
+    for c in cols:
+        known = known & c.isNotNull()
+    # A row with a missing key gets no draw.
+    return F.when(known, F.pmod(h, F.lit(k)))
 
 
 def uniform_choice(name: str, choices: Sequence, keys: Sequence[Column | str],
                    seed: int = 42) -> Column:
     """One of ``choices``, drawn uniformly and repeatably per key."""
     arr = F.array(*[F.lit(v) for v in choices])
-    return F.element_at(arr, (draw_index(name, keys, len(choices), seed) + 1).cast("int"))
+    idx = draw_index(name, keys, len(choices), seed)
+    return F.when(idx.isNotNull(), F.element_at(arr, (idx + 1).cast("int")))

@@ -108,23 +108,29 @@ def expand_rules(keys: DataFrame) -> DataFrame:
     ``loadtest_<v>_<n padded to 4>``, expression ``vector(1)``.
     """
     v, n = F.col("manifest_index"), F.col("rule_index")
-    alert_id = F.format_string("loadtest_%d_%04d", v, n)
+    known = v.isNotNull() & n.isNotNull()
+
+    def fmt(pattern: str):
+        # Text derived from a missing index is missing, as in SQL.
+        return F.when(known, F.format_string(pattern, v, n))
+
+    alert_id = fmt("loadtest_%d_%04d")
     labels = F.create_map(
         F.lit("severity"), F.col("severity"),
         F.lit("test"), F.lit("loadtest"),
         F.lit("alert_type"), F.lit("always_firing"),
         F.lit("alert_id"), alert_id,
-        F.lit("vmrule_group"), F.format_string("group-%d", v))
+        F.lit("vmrule_group"), F.concat(F.lit("group-"), v.cast("string")))
     annotations = F.create_map(
-        F.lit("summary"), F.format_string("Load Test Alert %d-%d", v, n),
+        F.lit("summary"), fmt("Load Test Alert %d-%d"),
         F.lit("description"), F.concat(F.lit("Test alert "), alert_id),
-        F.lit("test_iteration"), F.format_string("%d-%d", v, n))
+        F.lit("test_iteration"), fmt("%d-%d"))
     return keys.select(
         v.cast("bigint").alias("manifest_index"), n.cast("bigint").alias("rule_index"),
-        F.format_string("LoadTestAlert_%d_%d", v, n).alias("alert"),
+        fmt("LoadTestAlert_%d_%d").alias("alert"),
         alert_id.alias("alert_id"), F.lit("vector(1)").alias("expr"),
-        F.format_string("loadtest-alerts-%d", v).alias("manifest_name"),
-        F.format_string("loadtest-generated-%d", v).alias("group_name"),
+        F.concat(F.lit("loadtest-alerts-"), v.cast("string")).alias("manifest_name"),
+        F.concat(F.lit("loadtest-generated-"), v.cast("string")).alias("group_name"),
         F.lit(30).cast("bigint").alias("interval_s"),
         F.col("for_s").cast("bigint").alias("for_s"), F.col("severity"),
         labels.alias("labels"), annotations.alias("annotations"))

@@ -63,6 +63,14 @@ def deploy_annotations(applied: DataFrame, time_col: str = "planned_ts") -> Data
                     F.concat(F.lit(DEPLOY_PREFIX), F.col("path")).alias("text")))
 
 
+def with_annotation(plan: DataFrame, time_col: str = "planned_ts") -> DataFrame:
+    """Add ``annotation_time`` and ``annotation_text`` for ok files, null otherwise."""
+    return (plan.withColumn("annotation_time",
+                            F.when(F.col("ok"), epoch_millis_whole_second(time_col)))
+            .withColumn("annotation_text",
+                        F.when(F.col("ok"), F.concat(F.lit(DEPLOY_PREFIX), F.col("path")))))
+
+
 def upsert_manifests(catalog: DataFrame | None, applied_docs: DataFrame) -> DataFrame:
     """Upsert manifests by name: the valid document of the highest position wins.
 

@@ -223,6 +223,20 @@ def scan_manifest_folder(spark: SparkSession, path: str) -> DataFrame:
     return files
 
 
+def local_path(uri: str) -> str:
+    """File-system path of a ``file:`` URI; other paths are returned unchanged.
+
+    The manifest writer runs Python file I/O on executors, so its target must
+    be a folder every executor mounts (local disk in local mode, a shared
+    mount on a cluster).
+    """
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def _render(doc: dict) -> str:
     import yaml
     dumper = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
@@ -241,6 +255,7 @@ def write_manifest_files(manifests: DataFrame, out_dir: str, name_col: str = "fi
     file with its path and byte size; the write happens when it is evaluated.
     """
     ship_package(manifests.sparkSession)
+    out_dir = local_path(out_dir)
     out_schema = T.StructType([T.StructField(name_col, T.StringType()),
                                T.StructField("written_path", T.StringType()),
                                T.StructField("bytes", T.LongType())])
