@@ -135,7 +135,13 @@ def parse_manifest_files(files: DataFrame, text_col: str = "text") -> DataFrame:
     the canonical documents as ``array<struct>``.  A bad file never fails the
     job: it becomes a row with ``ok`` false and its error text.
     """
-    ship_package(files.sparkSession)
+    spark = files.sparkSession
+    ship_package(spark)
+    parallelism = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        # Parsing is CPU-bound Python; a table stored as few large files would
+        # otherwise be parsed by a few tasks only.
+        files = files.repartition(parallelism)
     in_schema = files.schema
     out_schema = T.StructType(list(in_schema.fields) + _PARSED_FIELDS)
     names = [f.name for f in in_schema.fields]
