@@ -218,3 +218,24 @@ def expr_template(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     no_strings = F.regexp_replace(c, r'"[^"]*"', '"?"')
     return F.regexp_replace(no_strings, r"[0-9]+(\.[0-9]+)?", "?")
+
+
+def evaluation_versions(changes: DataFrame,
+                        id_fn: Callable[[Column], Column] = catalog_id) -> DataFrame:
+    """Every rule version that configures a rule, with its evaluation settings.
+
+    One row per non-deleting version: ``alert_id`` (normalized by ``id_fn``),
+    ``change_id``, validity ``[valid_from, valid_to)`` (``valid_to`` is null for
+    the latest version), ``interval_s`` (30 by default) and ``for_s`` (0 by
+    default).  A deletion ends the version before it and configures nothing.
+    Exact repeats of a change count once.  The window is per rule id and holds
+    that rule's versions only.
+    """
+    d = changes.dropDuplicates(["change_id"]).withColumn("rule_id", id_fn(F.col("alert_id")))
+    w = Window.partitionBy("rule_id").orderBy("ts", "change_id")
+    v = d.withColumn("valid_to", F.lead("ts").over(w))
+    return (v.filter(~F.coalesce(F.col("deleted"), F.lit(False)))
+            .select(F.col("rule_id").alias("alert_id"), "change_id",
+                    F.col("ts").alias("valid_from"), "valid_to",
+                    duration_seconds("group_interval", default=30).alias("interval_s"),
+                    duration_seconds("for_text", default=0).alias("for_s")))
