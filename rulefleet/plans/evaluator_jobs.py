@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rulefleet.functions.ids import catalog_id, normalize_id, sample_id_key
 from rulefleet.functions.times import from_epoch_seconds
 from rulefleet.operators import catalog as cat
+from rulefleet.operators import state as st
 from rulefleet.sources.history import FOR_STATE
 from rulefleet.sources.tables import read_table
 
@@ -94,14 +95,21 @@ def saved_state_before(history: DataFrame, points: DataFrame, lookback_s: int,
                                   f["series_id"])
 
 
-def restore_after_restart(spark: SparkSession, root: str, lookback_s: int = 3600) -> DataFrame:
-    """At each start with restore enabled, the latest saved active_at of each configured rule."""
-    s = _starts(spark, root).filter(
+def restore_seeds(history: DataFrame, changes: DataFrame, starts: DataFrame,
+                  lookback_s: int = 3600, conf_id=catalog_id,
+                  saved_id: Column | None = None) -> DataFrame:
+    """Per start with restore enabled, the latest saved active_at of each configured rule.
+
+    Only starts (not reloads) with writing and reading both enabled restore;
+    unknown counts as disabled.  ``conf_id`` normalizes rule ids of the change
+    log and ``saved_id`` those of the saved series, which must agree.
+    """
+    s = starts.filter(
         (F.col("kind") == "start") & F.coalesce("write_enabled", F.lit(False))
         & F.coalesce("read_enabled", F.lit(False)))
-    conf = configured_at(read_table(spark, root, "rule_changes"), s)
-    saved_id = F.translate(F.trim("alert_id"), "-", "_")
-    saved = saved_state_before(_starts_join_history(spark, root), s, lookback_s, saved_id)
+    conf = configured_at(changes, s, id_fn=conf_id)
+    saved_id = saved_id if saved_id is not None else F.translate(F.trim("alert_id"), "-", "_")
+    saved = saved_state_before(history, s, lookback_s, saved_id)
     latest = saved.groupBy("start_id", "start_ts", "alert_id").agg(
         F.max_by(F.struct("ts", "value"), F.struct("ts", "series_id")).alias("r"))
     j = latest.join(conf, ["start_id", "alert_id"])
@@ -109,6 +117,12 @@ def restore_after_restart(spark: SparkSession, root: str, lookback_s: int = 3600
                     from_epoch_seconds("r.value").alias("active_at"))
 
 
+def restore_after_restart(spark: SparkSession, root: str, lookback_s: int = 3600) -> DataFrame:
+    """At each start with restore enabled, the latest saved active_at of each configured rule."""
+    return restore_seeds(_starts_join_history(spark, root), read_table(spark, root, "rule_changes"),
+                         _starts(spark, root), lookback_s)
+
+
 def _starts_join_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "alert_history")
 
@@ -215,3 +229,80 @@ SELECT l.start_id, l.alert_id, l.start_ts, make_timestamptz(CAST(l.value * 10000
 FROM l SEMI JOIN conf USING (start_id, alert_id)
 WHERE NOT EXISTS (SELECT 1 FROM rule_changes c WHERE c.deleted
    AND lower(trim(c.alert_id)) = l.alert_id AND c.ts > l.state_ts AND c.ts <= l.start_ts)"""
+
+
+def rule_owners(history: DataFrame) -> DataFrame:
+    """The evaluator instance that evaluates each rule: the one that saved most of its rows.
+
+    Ties go to the instance whose name sorts first.  Ids are normalized as in
+    the saved series (trimmed, lower-cased, hyphens read as underscores).
+    """
+    n = history.groupBy(normalize_id("alert_id").alias("alert_id"), "instance").agg(
+        F.count(F.lit(1)).alias("n"))
+    return n.groupBy("alert_id").agg(
+        F.min_by("instance", F.struct(-F.col("n"), F.col("instance"))).alias("instance"))
+
+
+def states_across_starts(samples: DataFrame, changes: DataFrame, starts: DataFrame,
+                         history: DataFrame, restore_lookback_s: int = 3600,
+                         reload_lookback_s: int = 600) -> DataFrame:
+    """Alert state per rule and active tick across evaluator starts and reloads.
+
+    A rule is evaluated by its owning instance (``rule_owners``), on the grid
+    and with the hold of the rule version valid at each tick; a tick is active
+    when a sample above the threshold falls in it.  Every start and reload of
+    the owner ends the rule's runs.  A run that begins on the first tick at or
+    after a start takes ``active_at`` from the state restored there
+    (``restore_seeds``), and after a reload from the state carried over
+    (``reload_state``); any other run begins at its first tick.  Rules never
+    seen in the saved series have no known owner, so no start ends their runs.
+
+    Returns ``instance``, ``alert_id``, ``eval_ts``, ``active_at``, ``state``,
+    ``seeded_by`` (``restore``, ``reload`` or null) and ``seed_start_id``.
+    The starts table is broadcast after its row count is checked; the tick
+    table is shuffled once on the rule for the run windows.
+    """
+    versions = cat.evaluation_versions(changes, sample_id_key)
+    s = samples.select(sample_id_key("alert_id").alias("alert_id"), "ts", "ingest_ts", "value")
+    active = st.active_candidates(s, versions).drop("first_seen")
+    active = active.join(rule_owners(history), "alert_id", "left")
+    breaks, _ = small_side(starts.select("instance", F.col("start_ts").alias("break_ts")))
+    keys = ["instance", "alert_id"]
+    runs = st.runs(active, keys, breaks=breaks)
+
+    restored = restore_seeds(history, changes, starts, restore_lookback_s,
+                             conf_id=sample_id_key, saved_id=normalize_id("alert_id")) \
+        .select("start_id", "alert_id", "active_at", F.lit("restore").alias("seeded_by"))
+    reloads = starts.filter(F.col("kind") == "reload")
+    carried = reload_state(history, changes, reloads, reload_lookback_s) \
+        .select("start_id", "alert_id", "active_at", F.lit("reload").alias("seeded_by"))
+    where, _ = small_side(starts.select("start_id", "instance", "start_ts"))
+    seeds = restored.unionByName(carried).join(where, "start_id") \
+        .withColumnRenamed("active_at", "seed_active_at")
+
+    # Runs that begin on the first tick of their grid at or after a start.
+    firsts = runs.filter(F.col("eval_ts") == F.col("active_at")).select(
+        *keys, F.col("eval_ts").alias("run_start"), "interval_s")
+    step = F.make_interval(secs=firsts["interval_s"])
+    cond = [firsts["instance"] == seeds["instance"], firsts["alert_id"] == seeds["alert_id"],
+            firsts["run_start"] >= seeds["start_ts"],
+            firsts["run_start"] < seeds["start_ts"] + step]
+    seeded = firsts.join(seeds, cond).select(
+        firsts["instance"].alias("s_instance"), firsts["alert_id"].alias("s_alert_id"),
+        "run_start", F.least("seed_active_at", "run_start").alias("seed_active_at"),
+        "seeded_by", F.col("start_id").alias("seed_start_id"))
+    hit = (F.col("instance").eqNullSafe(F.col("s_instance"))
+           & (F.col("alert_id") == F.col("s_alert_id")) & (F.col("active_at") == F.col("run_start")))
+    out = runs.join(seeded, hit, "left").select(
+        "instance", "alert_id", "eval_ts",
+        F.coalesce("seed_active_at", "active_at").alias("active_at"),
+        "for_s", "seeded_by", "seed_start_id")
+    return st.apply_hold(out).select("instance", "alert_id", "eval_ts", "active_at", "state",
+                                     "seeded_by", "seed_start_id")
+
+
+def alert_states_with_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert state over the samples, with runs ended by restarts and seeded from saved state."""
+    return states_across_starts(read_table(spark, root, "rule_samples"),
+                                read_table(spark, root, "rule_changes"), _starts(spark, root),
+                                read_table(spark, root, "alert_history"))
