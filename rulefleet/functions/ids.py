@@ -2,7 +2,7 @@
 
 Rule ids reach the tables in several spellings: with stray white space, upper
 case, or hyphens where the catalog has underscores.  Each source is matched to
-the catalog after the normalization its contract calls for.
+the catalog after the normalization that source needs.
 """
 
 from __future__ import annotations

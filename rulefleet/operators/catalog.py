@@ -20,6 +20,10 @@ from rulefleet.functions.ids import catalog_id
 CHANGE_COLS = ["change_id", "ts", "manifest_name", "group_name", "group_interval", "alert",
                "alert_id", "expr", "for_text", "labels", "annotations", "deleted"]
 
+# The manifest envelope: API group and version, and kind, of a rule manifest.
+MANIFEST_API_VERSION = "operator.victoriametrics.com/v1beta1"
+MANIFEST_KIND = "VMRule"
+
 # Choices of the load-test generator: alert severities and holds in seconds.
 SEVERITIES = ["info", "warning", "critical"]
 HOLDS_S = [0, 5, 10, 15, 30]
@@ -187,14 +191,24 @@ def build_manifest_docs(rules: DataFrame) -> DataFrame:
         "groups", lambda a, b: F.when(a["name"] < b["name"], -1)
         .when(a["name"] > b["name"], 1).otherwise(0)))
     doc = F.struct(
-        F.lit("operator.victoriametrics.com/v1beta1").alias("apiVersion"),
-        F.lit("VMRule").alias("kind"),
+        F.lit(MANIFEST_API_VERSION).alias("apiVersion"),
+        F.lit(MANIFEST_KIND).alias("kind"),
         F.struct(F.col("manifest_name").alias("name")).alias("metadata"),
         F.struct(F.col("groups").alias("groups")).alias("spec"))
     return m.select("manifest_name", F.col("n_groups").cast("bigint"),
                     F.col("n_rules").cast("bigint"), F.to_json(doc).alias("doc_json"))
 
 
+def generate_rules(spark, n_manifests: int = 1000, per_manifest: int = 200,
+                   seed: int = 42) -> DataFrame:
+    """A load-test catalog of ``n_manifests`` times ``per_manifest`` always-firing rules.
+
+    Rows come from ``spark.range``, so the catalog is built on executors at any
+    size; draws of severity and hold are repeatable for a given ``seed``.
+    """
+    return expand_rules(generate_keys(spark, n_manifests, per_manifest, seed))
+
+
 def catalog_summary(rules: DataFrame) -> DataFrame:
     """Manifests, groups, rule counts per manifest and total rules, in one row.
 
