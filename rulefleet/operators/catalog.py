@@ -72,8 +72,9 @@ def upsert_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
     The catalog keeps ``change_id`` and ``updated_ts`` of each row's version.
     A change wins over the stored row only if its ``(ts, change_id)`` is
-    greater, so applying the same log twice, or out of order, gives the same
-    table.  Deleted winners are dropped.
+    greater, so applying the same log twice gives the same table.  Deleted
+    winners are dropped; a log applied out of order needs the deletions kept
+    as tombstones instead, as the streaming catalog does.
     """
     incoming = latest_versions(changes)
     incoming = with_settings(incoming).select(
