@@ -2,20 +2,21 @@
 
 A rollout applies files one at a time in natural path order, waiting a fixed
 gap after each; a failed apply keeps its slot and gets no annotation.  The
-order of a rollout is one sequence, so positions come from a window over
-the rollout's file list (paths only, never file text); per-folder rollouts
-partition that window by folder.
+order of a rollout is one sequence; positions are exact row numbers over the
+rollout's distinct paths (never file text), computed distributed, and
+per-folder rollouts number each folder from 1.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulefleet.functions.natural import natural_key
 from rulefleet.functions.times import epoch_millis_whole_second
+from rulefleet.operators.ranking import row_positions
 from rulefleet.sources.notes import DEPLOY_PREFIX, DEPLOY_TAG
 
 DEFAULT_START = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -23,11 +24,21 @@ DEFAULT_START = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
 def natural_rank(df: DataFrame, path_col: str = "path", by: list[str] | None = None,
                  name: str = "rank") -> DataFrame:
-    """Number rows from 1 in natural order of ``path_col`` (ties by raw text)."""
-    w = Window.orderBy(natural_key(path_col), F.col(path_col))
-    if by:
-        w = Window.partitionBy(*by).orderBy(natural_key(path_col), F.col(path_col))
-    return df.withColumn(name, F.dense_rank().over(w).cast("bigint"))
+    """Number rows from 1 in natural order of ``path_col`` (ties by raw text).
+
+    Equal paths share a number and numbers have no gaps (a dense rank).  The
+    ranking runs on the distinct paths only, distributed (``row_positions``),
+    and is joined back, so no other column travels through it.
+    """
+    keys = (by or []) + [path_col]
+    paths = df.select(*keys).distinct()
+    ranked = row_positions(paths, [natural_key(path_col).asc(), F.col(path_col).asc()],
+                           name, by)
+    g = [f"_k{i}" for i in range(len(keys))]
+    ranked = ranked.select(*[F.col(c).alias(a) for c, a in zip(keys, g)],
+                           F.col(name).cast("bigint").alias(name))
+    same = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, g)]
+    return df.join(ranked, same).drop(*g)
 
 
 def start_literal(start) -> Column:
@@ -47,12 +58,18 @@ def rollout_plan(files: DataFrame, start=DEFAULT_START, gap_s: int = 300,
     ``planned_ts = start + (position - 1) * gap_s``; it is a lower bound, as
     each wait starts after an apply finishes.
     """
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    ranked = natural_rank(files, "path", by, "position")
+    keys = by or ["_all"]
+    f = files if by else files.withColumn("_all", F.lit(0))
+    ranked = natural_rank(f, "path", keys, "position")
+    # Files per rollout, folded map-side, joined back on the rollout keys.
+    g = [f"_t{i}" for i in range(len(keys))]
+    totals = f.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("total")) \
+        .select(*[F.col(c).alias(a) for c, a in zip(keys, g)], "total")
+    same = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, g)]
     step = (F.col("position") - 1) * F.lit(gap_s * 1_000_000)
-    return (ranked.withColumn("total", F.count(F.lit(1)).over(w).cast("bigint"))
-            .withColumn("planned_ts",
-                        F.timestamp_micros(F.unix_micros(start_literal(start)) + step)))
+    out = ranked.join(totals, same).drop(*g).withColumn(
+        "planned_ts", F.timestamp_micros(F.unix_micros(start_literal(start)) + step))
+    return out if by else out.drop("_all")
 
 
 def deploy_annotations(applied: DataFrame, time_col: str = "planned_ts") -> DataFrame:
