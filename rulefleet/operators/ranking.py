@@ -53,3 +53,18 @@ def row_positions(df: DataFrame, order: list[Column], name: str = "position",
         s = s.join(first, same).withColumn(name, F.col(name) - F.col("_first") + F.lit(1)) \
             .drop("_first", *g)
     return s.drop("_pid", "_local", "_off")
+
+
+def with_neighbour(df: DataFrame, order: list[Column], cols: list[str], names: list[str],
+                   offset: int = -1) -> DataFrame:
+    """Add ``names``: values of ``cols`` from the row ``offset`` places away in ``order``.
+
+    ``offset=-1`` is the previous row (as ``lag``), ``1`` the next (as
+    ``lead``); null where there is none.  Rows are numbered with
+    ``row_positions`` and matched by an equi-join on the position, so no task
+    sees more than its share of the table.
+    """
+    pos = row_positions(df, order, "_pos")
+    nb = pos.select((F.col("_pos") - F.lit(offset)).alias("_npos"),
+                    *[F.col(c).alias(n) for c, n in zip(cols, names)])
+    return pos.join(nb, F.col("_pos") == F.col("_npos"), "left").drop("_pos", "_npos")

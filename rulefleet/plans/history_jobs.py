@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rulefleet.functions.ids import normalize_id
 from rulefleet.functions.times import from_epoch_seconds
+from rulefleet.operators.ranking import with_neighbour
 from rulefleet.sources.history import ALERTS, FOR_STATE, dedup_history, normalized_history
 from rulefleet.sources.notes import DEPLOY_PREFIX, deploys
 from rulefleet.sources.tables import read_table
@@ -249,14 +250,13 @@ SELECT 'ALERTS_FOR_STATE', alert_id, instance, ts, NULL, active_s FROM s"""
 def deploy_intervals(notes: DataFrame) -> DataFrame:
     """Deploys as intervals ``[from_ms, to_ms)`` up to the next deploy.
 
-    At equal times the smaller note id stands.  Deploy annotations are one per
-    applied file, so the global order here is over a small table.
+    At equal times the smaller note id stands.  The next deploy comes from
+    exact distributed row positions, not a single-task window.
     """
     d = deploys(notes)
     d = d.groupBy("time_ms").agg(F.min_by(F.struct("note_id", "text"), "note_id").alias("d")) \
         .select("time_ms", "d.note_id", "d.text")
-    w = Window.orderBy("time_ms")
-    return d.withColumn("to_ms", F.lead("time_ms").over(w))
+    return with_neighbour(d, [F.col("time_ms").asc()], ["time_ms"], ["to_ms"], 1)
 
 
 def overlay_deploys(spark: SparkSession, root: str) -> DataFrame:
