@@ -58,18 +58,21 @@ def rollout_plan(files: DataFrame, start=DEFAULT_START, gap_s: int = 300,
     ``planned_ts = start + (position - 1) * gap_s``; it is a lower bound, as
     each wait starts after an apply finishes.
     """
-    keys = by or ["_all"]
-    f = files if by else files.withColumn("_all", F.lit(0))
-    ranked = natural_rank(f, "path", keys, "position")
-    # Files per rollout, folded map-side, joined back on the rollout keys.
-    g = [f"_t{i}" for i in range(len(keys))]
-    totals = f.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("total")) \
-        .select(*[F.col(c).alias(a) for c, a in zip(keys, g)], "total")
-    same = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(keys, g)]
     step = (F.col("position") - 1) * F.lit(gap_s * 1_000_000)
-    out = ranked.join(totals, same).drop(*g).withColumn(
-        "planned_ts", F.timestamp_micros(F.unix_micros(start_literal(start)) + step))
-    return out if by else out.drop("_all")
+    planned = F.timestamp_micros(F.unix_micros(start_literal(start)) + step)
+    ranked = natural_rank(files, "path", by, "position")
+    if not by:
+        # One rollout: its file count is a single row, broadcast to every task.
+        total = files.agg(F.count(F.lit(1)).cast("bigint").alias("total")) \
+            .withColumn("_all", F.lit(0))
+        return ranked.withColumn("_all", F.lit(0)).join(F.broadcast(total), "_all") \
+            .drop("_all").withColumn("planned_ts", planned)
+    # Files per rollout, folded map-side, joined back on the rollout keys.
+    g = [f"_t{i}" for i in range(len(by))]
+    totals = files.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("total")) \
+        .select(*[F.col(c).alias(a) for c, a in zip(by, g)], "total")
+    same = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(by, g)]
+    return ranked.join(totals, same).drop(*g).withColumn("planned_ts", planned)
 
 
 def deploy_annotations(applied: DataFrame, time_col: str = "planned_ts") -> DataFrame:
