@@ -25,3 +25,17 @@ def test_global_positions_are_one_to_n(spark):
     got = row_positions(df, [F.col("k").desc()], "pos").collect()
     assert sorted(r.pos for r in got) == list(range(1, 1001))
     assert all(r.pos == 1000 - r.k for r in got)
+
+
+def test_neighbours_equal_lag_and_lead(spark):
+    from rulefleet.operators.ranking import with_neighbour
+
+    # made-up events with repeated times; ties broken by id
+    df = spark.range(500).select("id", ((F.col("id") * 13) % 97).alias("t"))
+    order = [F.col("t").asc(), F.col("id").asc()]
+    got = with_neighbour(with_neighbour(df, order, ["id"], ["prev_id"], -1),
+                         order, ["id"], ["next_id"], 1)
+    w = Window.orderBy("t", "id")
+    want = df.withColumn("prev_id", F.lag("id").over(w)).withColumn("next_id", F.lead("id").over(w))
+    assert got.count() == 500
+    assert got.select("id", "t", "prev_id", "next_id").exceptAll(want).count() == 0
