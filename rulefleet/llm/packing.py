@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rulefleet.llm.token_counts import byte_symbols
+from rulefleet.session import ship_package
 
 WINDOW = 2048
 END_ID = 1
@@ -132,6 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     numbers.  Repeated rows are packed like any others; null keys stay null.
     An empty table gives no rows.
     """
+    ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType
     arrow = pa.schema([(key, to_arrow_type(kind)), ("start", pa.int64()), ("length", pa.int64()),
                        ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),

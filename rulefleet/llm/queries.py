@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefleet.llm.decontamination import benchmark_matches
 from rulefleet.llm.license_scan import MIN_COVERED, license_scan
+from rulefleet.llm.near_duplicates import fingerprint, near_duplicate_groups
 from rulefleet.llm.packing import pack_documents
 from rulefleet.llm.quality import with_quality
 from rulefleet.llm.secret_scan import secret_spans
 from rulefleet.llm.sharding import shard_by_bytes
-from rulefleet.llm.text import table
+from rulefleet.llm.text import stored, table
 from rulefleet.llm.token_counts import default_tokenizer, token_count
 
 CONTEXT_TOKENS = 2048
@@ -75,3 +77,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("s", lambda s: s.kind == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in BASE_SECRETS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten or more words of a benchmark item in a row."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    found = benchmark_matches(docs, table(spark, folder, "benchmark", "item_id", "text"))
+    m = found.select("doc_id", "matches.*")
+    return m.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
+                    F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the first document of its group of near copies."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    prints = stored(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")), "prints")
+    return near_duplicate_groups(prints).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

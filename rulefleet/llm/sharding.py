@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefleet.session import checkpoint_root
+from rulefleet.session import checkpoint_root, ship_package
 
 # Share of a shard's target size by which a cut may move to keep equal texts together.
 SLACK = 0.005
@@ -82,6 +82,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    ship_package(spark)
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("_key"),
                        (F.octet_length(body) + 1).cast("long").alias("size"),

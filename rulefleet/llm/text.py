@@ -56,6 +56,7 @@ def per_text(make: Callable[[], Callable[[str], object]], arrow_type: pa.DataTyp
         for texts in batches:
             yield pa.array([scan(t.as_py() or "") for t in texts], type=arrow_type)
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(run, returns)
 
 
@@ -70,6 +71,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
-    """The named columns of ``<folder>/<name>.parquet``; Python workers get this package."""
-    ship_package(spark)
+    """The named columns of ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)
