@@ -51,9 +51,9 @@ def postings(docs: DataFrame, vocabulary: DataFrame, text: str = "text") -> Data
 
 def _anchors(wanted: DataFrame, index: DataFrame) -> DataFrame:
     """The two rarest terms of each phrase; phrases with a term that the corpus lacks drop out."""
-    counts = index.groupBy("term").agg(F.count("*").alias("n"))
+    counts = stored(index.groupBy("term").agg(F.count("*").alias("n")), "counts")
     places = wanted.select("phrase_id", F.size("phrase").alias("width"),
-                           F.posexplode("phrase").alias("offset", "term")).join(counts, "term")
+                           F.posexplode("phrase").alias("offset", "term")).join(_bounded(counts), "term")
     by_phrase = Window.partitionBy("phrase_id")
     return places.withColumn("found", F.count("*").over(by_phrase)) \
         .withColumn("rank", F.row_number().over(by_phrase.orderBy("n", "offset"))) \

@@ -173,7 +173,9 @@ def print_links(prints: DataFrame, most: int = MAX_DISTANCE, block: int = BLOCK)
     if most > 4:
         raise ValueError("keys of two segments find up to 4 differing bits")
     ship_package(prints.sparkSession)
-    keyed = prints.mapInArrow(_keys, "key int, print long") \
+    # A print has dozens of keys: spread the prints first, however small their partitions are.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(tasks).mapInArrow(_keys, "key int, print long") \
         .repartition(F.col("key")).sortWithinPartitions("key")
     found = stored(keyed.mapInArrow(
         _linker(most, block), "a long, b long, key int, block int, held array<long>"), "near")
@@ -185,11 +187,13 @@ def print_links(prints: DataFrame, most: int = MAX_DISTANCE, block: int = BLOCK)
 
 
 def near_duplicate_groups(prints: DataFrame, most: int = MAX_DISTANCE) -> DataFrame:
-    """Give each row of ``doc_id`` and ``fingerprint`` its ``component_id``.
+    """Give each row of ``doc_id`` and ``fingerprint`` its ``component_id`` and ``component``.
 
-    That is the smallest document id that can be reached over links between
-    fingerprints of ``most`` differing bits or fewer, the row's own included.
-    Rows with null ids are linked like others but never name a group.
+    The first is the smallest document id that can be reached over links between
+    fingerprints of ``most`` differing bits or fewer, the row's own included; the
+    second is the component's smallest fingerprint.  Rows with null ids are
+    linked like others; a component of such rows alone has a null id.  Other
+    columns stay; an empty table gives no rows.
     ``prints`` should be stored, as it is read more than once.
     """
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
@@ -197,7 +201,26 @@ def near_duplicate_groups(prints: DataFrame, most: int = MAX_DISTANCE) -> DataFr
     groups = stored(groups.withColumnRenamed("node", "fingerprint").join(firsts, "fingerprint"),
                     "groups")
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("group_first")), "root") \
-        .select("fingerprint", "group_first")
-    named = firsts.join(named, "fingerprint", "left") \
-        .select("fingerprint", F.coalesce("group_first", "first").alias("component_id"))
+        .select("fingerprint", "root", "group_first")
+    # Written out, so that the join below has two plain sides, of which a hot print can be split.
+    named = stored(firsts.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_first", "first").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("component")), "named")
     return prints.join(named, "fingerprint")
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                            most: int = MAX_DISTANCE) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id.
+
+    Columns stay as they are.  Of rows that repeat an id one stays; rows without
+    an id stay only where no copy has one.  Texts without words are copies of
+    each other.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.col(key).alias("doc_id"),
+                              fingerprint(F.col(text)).alias("fingerprint"))
+                  .withColumn("number", F.monotonically_increasing_id()), "rows")
+    grouped = near_duplicate_groups(rows.select("number", "doc_id", "fingerprint"), most)
+    kept = grouped.groupBy("component").agg(F.min(
+        F.struct(F.col("doc_id").isNull(), "doc_id", "number")).number.alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")

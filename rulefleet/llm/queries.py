@@ -12,6 +12,7 @@ from rulefleet.llm.secret_scan import secret_spans
 from rulefleet.llm.sharding import shard_by_bytes
 from rulefleet.llm.text import stored, table
 from rulefleet.llm.token_counts import default_tokenizer, token_count
+from rulefleet.llm.toxicity import toxicity, train
 
 CONTEXT_TOKENS = 2048
 BASE_SECRETS = ("assign", "access", "hex")
@@ -96,3 +97,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     prints = stored(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")), "prints")
     return near_duplicate_groups(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = table(spark, folder, "labels", "doc_id", "toxic").filter(~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity(F.col("text"), train(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
