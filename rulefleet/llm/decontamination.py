@@ -116,5 +116,6 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text", ite
     matches = let(terms(F.col("text")), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         _compared(w, F.coalesce("found", none)).alias("m")))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "matches"]
     return joined.select("row", matches.alias("x")) \
-        .select("row.*", F.struct("x.n_words", "x.m.*").alias("matches"))
+        .select(*columns, F.struct("x.n_words", "x.m.*").alias("matches"))

@@ -71,6 +71,11 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.broadcast_to(part[:, None], keys.shape)[new])], ["key", "print"])
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of bits in which signed 64-bit prints differ, the sign bit included."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def group_links(prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all prints connected by differences of ``most`` bits: (first, member)."""
     prints = np.unique(prints)
@@ -81,7 +86,7 @@ def group_links(prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         while len(edge) and len(prints):
             near = np.zeros(len(prints), bool)
             for at in range(0, len(edge), 64):
-                near |= (np.bitwise_count(prints ^ edge[at:at + 64, None]) <= most).any(axis=0)
+                near |= (differing_bits(prints, edge[at:at + 64, None]) <= most).any(axis=0)
             edge, prints = prints[near], prints[~near]
             firsts.append(np.full(len(edge), first))
             members.append(edge)
@@ -137,7 +142,7 @@ def _linker(most: int, block_size: int):
                 at = at[keys[at] == keys[at + step]]
                 if not len(at):
                     break
-                near = np.bitwise_count(prints[at] ^ prints[at + step]) <= most
+                near = differing_bits(prints[at], prints[at + step]) <= most
                 found.append(keys[at[near]])
             linked = np.unique(np.concatenate(found))
             large = np.flatnonzero(sizes > _SMALL) + 1
