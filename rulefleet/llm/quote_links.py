@@ -54,19 +54,23 @@ def reply_links(parsed: DataFrame) -> DataFrame:
 def threads(links: DataFrame) -> DataFrame:
     """Give each linked message its ``thread``, the first message it goes back to, and ``depth``.
 
-    Each round joins every message to what its current target points to, which
-    doubles the distance covered.
+    Each round joins messages to what their current target points to, which
+    doubles the distance covered.  Those that have reached their thread's first
+    message take no part in later rounds.
     """
-    now = stored(links.select("conversation", "turn", F.col("reply_to").alias("thread"),
-                              F.lit(1).alias("depth"), F.lit(True).alias("moved")), "threads")
-    while now.filter("moved").limit(1).count():
-        onward = now.select("conversation", F.col("turn").alias("thread"),
-                            F.col("thread").alias("next"), F.col("depth").alias("more"))
-        now = stored(now.join(onward, ["conversation", "thread"], "left").select(
-            "conversation", "turn", F.coalesce("next", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "threads")
-    return now.drop("moved")
+    moving = links.select("conversation", "turn", F.col("reply_to").alias("thread"),
+                          F.lit(1).alias("depth"))
+    settled = moving.limit(0)
+    while moving.limit(1).count():
+        onward = settled.union(moving).select(
+            "conversation", F.col("turn").alias("thread"), F.col("thread").alias("next"),
+            F.col("depth").alias("more"))
+        joined = stored(moving.join(onward, ["conversation", "thread"], "left"), "threads")
+        settled = settled.union(joined.filter("next is null").select(*moving.columns))
+        moving = joined.filter("next is not null").select(
+            "conversation", "turn", F.col("next").alias("thread"),
+            (F.col("depth") + F.col("more")).alias("depth"))
+    return settled
 
 
 def unquoted_conversations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn",
