@@ -8,17 +8,15 @@ scope that holds a large share of all items, so the work is split instead:
 
 1. Items are range-partitioned on ``(scope, position, key)`` and sorted within
    partitions; a partition holds consecutive runs ("segments") of one or more
-   scopes.  The sorted table is checkpointed, so the passes below reuse it.
-2. Each segment is packed on its own, starting from a known or guessed
-   incoming fill.  Only per-segment summaries (items, bytes, shards opened,
-   final fill) go to the driver; their number is bounded by the partition
-   count, not by the data.
-3. A segment's incoming fill is the final fill of the segment before it in
-   the same scope.  Passes repeat until these agree (a fixed point, reached
-   in two passes unless a segment is shorter than the span over which two
-   next-fit runs with different starts re-synchronize).
-4. A last pass emits every item with its global shard number, rank and
-   running size, from offsets summed over earlier segments.
+   scopes.  The sorted table is checkpointed, so both passes below read it.
+2. Only a partition's first and last segment can go on in another partition.
+   For the first, the fill it starts from isn't known yet, but all that fill
+   decides is which item opens the first new shard.  One backward pass over the
+   sizes tells, for every such item, how many shards follow and how full the
+   last one gets.  These tables, two rows per partition however many scopes
+   there are, are chained on the driver in partition order.
+3. A second pass emits every item with its shard number, rank and running
+   size, each first segment starting from its now known fill and offsets.
 
 Python only loops over integer sizes inside ``mapInPandas``; payload columns
 should be dropped before packing and joined back afterwards if needed.
@@ -44,7 +42,9 @@ _SUMMARY_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()), T.StructField("seg", T.IntegerType()),
     T.StructField("scope_repr", T.StringType()),
     T.StructField("n_items", T.LongType()), T.StructField("n_bytes", T.LongType()),
-    T.StructField("n_opens", T.LongType()), T.StructField("final_fill", T.LongType()),
+    T.StructField("reach", T.ArrayType(T.LongType())),
+    T.StructField("opens", T.ArrayType(T.LongType())),
+    T.StructField("fills", T.ArrayType(T.LongType())),
 ])
 
 
@@ -72,8 +72,34 @@ def next_fit(sizes: np.ndarray, limit: int, fill: int = MUST_OPEN):
     return opened, over, f
 
 
-def _known(fills: dict) -> dict:
-    return {k: v for k, v in fills.items() if v != MUST_OPEN}
+def fill_table(sizes: np.ndarray, limit: int):
+    """What packing ``sizes`` gives for each item that could open the first new shard.
+
+    Returns ``(reach, opens, fills)`` over the leading items that one shard
+    can hold, and the one after them: the bytes up to and including the item,
+    and the shards opened and final fill if the first new shard opens at it.
+    """
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    n = len(sizes)
+    # An item above the limit always opens a shard, and so does the one after it.
+    following = np.where(sizes > limit, np.arange(1, n + 1),
+                         np.searchsorted(ends, starts + limit, side="right")).tolist()
+    opens = [0] * (n + 1)
+    fills = [MUST_OPEN] * (n + 1)
+    last = np.where(sizes > limit, MUST_OPEN, ends[-1:].sum() - starts).tolist()
+    for i in range(n - 1, -1, -1):
+        j = following[i]
+        opens[i] = opens[j] + 1
+        fills[i] = last[i] if j == n else fills[j]
+    leading = min(n, int(np.searchsorted(ends, limit, side="right")) + 1)
+    return ends[:leading].tolist(), opens[:leading], fills[:leading]
+
+
+def packed_from(fill: int, limit: int, n_bytes: int, reach, opens, fills) -> tuple[int, int]:
+    """Shards opened and final fill of a segment that starts from ``fill``."""
+    first = 0 if fill == MUST_OPEN else int(np.searchsorted(reach, limit - fill, side="right"))
+    return (0, fill + n_bytes) if first == len(reach) else (opens[first], fills[first])
 
 
 def _scope_repr(v) -> str:
@@ -100,7 +126,7 @@ def _segments(batches: Iterator[pd.DataFrame], scope: str):
 
 def pack_next_fit(items: DataFrame, limit: int, scope: str = "scope",
                   position: str = "position", key: str = "key", size: str = "size",
-                  num_partitions: int | None = None, max_passes: int = 64) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Pack ``items`` next-fit per ``scope`` in ``(position, key)`` order.
 
     Adds ``shard`` (from 0 per scope), ``oversize``, ``opened`` (the item
@@ -123,54 +149,35 @@ def pack_next_fit(items: DataFrame, limit: int, scope: str = "scope",
     ordered = ordered.checkpoint(eager=True)
     in_fields = list(ordered.schema.fields)
 
-    def summarize(incoming: dict):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            acc = {}
-            pid = None
-            for seg, r, pdf in _segments(batches, scope):
-                pid = int(pdf["_pid"].iat[0])
-                st = acc.get(seg)
-                if st is None:
-                    st = [r, 0, 0, 0, incoming.get((pid, seg), MUST_OPEN)]
-                    acc[seg] = st
-                sizes = pdf[size].to_numpy(dtype=np.int64)
-                opened, _, f = next_fit(sizes, limit, st[4])
-                st[1] += len(sizes)
-                st[2] += int(sizes.sum())
-                st[3] += int(opened.sum())
-                st[4] = f
-            rows = [(pid, seg, st[0], st[1], st[2], st[3], st[4]) for seg, st in acc.items()]
-            yield pd.DataFrame(rows, columns=[f.name for f in _SUMMARY_SCHEMA.fields])
-        return run
-
-    def collect(incoming: dict) -> pd.DataFrame:
-        rows = ordered.mapInPandas(summarize(incoming), _SUMMARY_SCHEMA).collect()
-        df = pd.DataFrame([r.asDict() for r in rows],
-                          columns=[f.name for f in _SUMMARY_SCHEMA.fields])
-        return df.sort_values(["pid", "seg"]).reset_index(drop=True)
-
-    incoming: dict = {}
-    summary = collect(incoming)
-    for _ in range(max_passes):
-        wanted = {}
-        prev_by_scope = {}
-        for row in summary.itertuples(index=False):
-            if row.scope_repr in prev_by_scope:
-                wanted[(row.pid, row.seg)] = prev_by_scope[row.scope_repr]
-            prev_by_scope[row.scope_repr] = row.final_fill
-        if _known(wanted) == _known(incoming):
-            break
-        incoming = wanted
-        summary = collect(incoming)
-    else:
-        raise RuntimeError("next-fit segment fills did not settle")
-
-    offsets = {}
-    totals = {}
-    for row in summary.itertuples(index=False):
-        t = totals.get(row.scope_repr, (0, 0, 0))
-        offsets[(row.pid, row.seg)] = (incoming.get((row.pid, row.seg), MUST_OPEN),) + t
-        totals[row.scope_repr] = (t[0] + row.n_items, t[1] + row.n_bytes, t[2] + row.n_opens)
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def row():
+            all_sizes = np.concatenate(sizes)
+            return (pid, seg, scope_repr, len(all_sizes), int(all_sizes.sum()),
+                    *fill_table(all_sizes, limit))
+
+        seg, rows, sizes = None, [], []
+        for number, r, pdf in _segments(batches, scope):
+            if seg is not None and number != seg:
+                if seg == 0:
+                    rows.append(row())
+                sizes = []
+            pid, seg, scope_repr = int(pdf["_pid"].iat[0]), number, r
+            sizes.append(pdf[size].to_numpy(dtype=np.int64))
+        if sizes:
+            rows.append(row())
+        yield pd.DataFrame(rows, columns=[f.name for f in _SUMMARY_SCHEMA.fields])
+
+    # Where each partition's first segment starts: fill, and the scope's items, bytes and shards.
+    first_state = {}
+    current, state = None, None
+    for row in sorted(ordered.mapInPandas(summarize, _SUMMARY_SCHEMA).collect()):
+        if row.scope_repr != current:
+            current, state = row.scope_repr, (MUST_OPEN, 0, 0, 0)
+        if row.seg == 0:
+            first_state[row.pid] = state
+        fill, items_before, bytes_before, opens_before = state
+        opened, fill = packed_from(fill, limit, row.n_bytes, row.reach, row.opens, row.fills)
+        state = (fill, items_before + row.n_items, bytes_before + row.n_bytes, opens_before + opened)
 
     out_schema = T.StructType([f for f in in_fields if f.name != "_pid"] + [
         T.StructField("shard", T.LongType()), T.StructField("oversize", T.BooleanType()),
@@ -184,9 +191,8 @@ def pack_next_fit(items: DataFrame, limit: int, scope: str = "scope",
             pid = int(pdf["_pid"].iat[0])
             st = state.get(seg)
             if st is None:
-                fill, items_before, bytes_before, opens_before = offsets[(pid, seg)]
-                st = [fill, items_before, bytes_before, opens_before]
-                state[seg] = st
+                st = list(first_state[pid]) if seg == 0 else [MUST_OPEN, 0, 0, 0]
+                state = {seg: st}
             sizes = pdf[size].to_numpy(dtype=np.int64)
             opened, over, f = next_fit(sizes, limit, st[0])
             shard = st[3] + np.cumsum(opened) - 1

@@ -2,7 +2,11 @@
 
 import random
 
-from rulefleet.operators.packing import pack_next_fit
+import numpy as np
+
+from rulefleet.operators.packing import (
+    MUST_OPEN, fill_table, next_fit, pack_next_fit, packed_from,
+)
 from rulefleet.operators.shards import shard_history
 
 
@@ -57,6 +61,26 @@ def test_matches_brute_force_on_hot_scope(spark):
         assert not bad, (parts, bad[:5])
 
 
+def test_equal_sizes_settle_at_any_partition_count(spark):
+    rows = [("s", i, f"{i:05d}", 30 + (i == 0)) for i in range(1400)]
+    df = spark.createDataFrame(rows, "scope string, position long, key string, size long")
+    expected = brute_force(rows, 100)
+    for parts in (8, 70, 200):
+        got = pack_next_fit(df, 100, num_partitions=parts).collect()
+        assert {r.key: (r.shard, r.oversize, r.item_rank, r.cum_size) for r in got} == expected
+
+
+def test_fill_table_agrees_with_packing_from_every_fill():
+    rnd = random.Random(2)
+    for _ in range(300):
+        sizes = np.array([rnd.choice([0, rnd.randint(1, 9), rnd.randint(1, 24)])
+                          for _ in range(rnd.randint(1, 25))], dtype=np.int64)
+        table = fill_table(sizes, 20)
+        for fill in range(MUST_OPEN, 21):
+            opened, _, final = next_fit(sizes, 20, fill)
+            assert packed_from(fill, 20, int(sizes.sum()), *table) == (opened.sum(), final)
+
+
 def test_no_shard_over_limit_except_oversize(spark, data_dir):
     from pyspark.sql import functions as F
 
