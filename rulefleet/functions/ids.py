@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def catalog_id(col: Column | str) -> Column:
     """Catalog spelling of a rule id: surrounding white space removed."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trim(c)
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def sample_id_key(col: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulefleet.functions.choice import uniform_choice
-from rulefleet.functions.durations import duration_seconds
+from rulefleet.functions.durations import duration_seconds, interval_seconds
 from rulefleet.functions.ids import catalog_id
 
 CHANGE_COLS = ["change_id", "ts", "manifest_name", "group_name", "group_interval", "alert",
@@ -55,39 +55,38 @@ def with_settings(rules: DataFrame) -> DataFrame:
     """Add ``for_s`` (0 by default), ``interval_s`` (30 by default), ``severity``."""
     return (rules
             .withColumn("for_s", duration_seconds("for_text", default=0))
-            .withColumn("interval_s", duration_seconds("group_interval", default=30))
+            .withColumn("interval_s", interval_seconds("group_interval"))
             .withColumn("severity", F.col("labels").getItem("severity")))
 
 
 def current_catalog(changes: DataFrame) -> DataFrame:
     """One row per live rule with its latest settings."""
-    r = with_settings(live_rules(changes))
+    return configured_rules(latest_versions(changes))
+
+
+def configured_rules(latest: DataFrame) -> DataFrame:
+    """The rules in force among latest versions, with their settings."""
+    r = with_settings(latest.filter(~F.coalesce(F.col("deleted"), F.lit(False))))
     return r.select(F.col("rule_id").alias("alert_id"), "manifest_name", "group_name", "alert",
                     "expr", "interval_s", "for_s", "severity", "labels", "annotations",
                     F.col("ts").alias("updated_ts"))
 
 
-def upsert_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a batch of changes into a catalog table keyed by ``alert_id``.
+def upsert_catalog(catalog: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Merge a batch of changes into a catalog table keyed by ``rule_id``.
 
-    The catalog keeps ``change_id`` and ``updated_ts`` of each row's version.
-    A change wins over the stored row only if its ``(ts, change_id)`` is
-    greater, so applying the same log twice gives the same table.  Deleted
-    winners are dropped; a log applied out of order needs the deletions kept
-    as tombstones instead, as the streaming catalog does.
+    The table keeps the latest version of every rule, deletions included, so
+    that older slices of the log can be applied later, in any order, and the
+    same slice again, without bringing a deleted rule back.
+    ``configured_rules`` gives the rules that are in force.
     """
     incoming = latest_versions(changes)
-    incoming = with_settings(incoming).select(
-        F.col("rule_id").alias("alert_id"), "change_id", F.col("ts").alias("updated_ts"),
-        "manifest_name", "group_name", "alert", "for_s", "severity",
-        F.coalesce("deleted", F.lit(False)).alias("deleted"))
-    current = catalog.withColumn("deleted", F.lit(False))
-    both = current.unionByName(incoming.select(*current.columns))
-    packed = F.max_by(F.struct(*[F.col(c) for c in both.columns]),
-                      F.struct("updated_ts", "change_id"))
-    merged = (both.groupBy("alert_id").agg(packed.alias("v"))
-              .select(*[F.col(f"v.{c}").alias(c) for c in both.columns]))
-    return merged.filter(~F.col("deleted")).drop("deleted")
+    if catalog is None:
+        return incoming
+    both = catalog.unionByName(incoming.select(*catalog.columns))
+    columns = [c for c in both.columns if c != "rule_id"]
+    packed = F.max_by(F.struct(*columns), F.struct("ts", "change_id"))
+    return both.groupBy("rule_id").agg(packed.alias("v")).select("rule_id", "v.*")
 
 
 def version_intervals(changes: DataFrame) -> DataFrame:
@@ -167,14 +166,17 @@ def build_manifest_docs(rules: DataFrame) -> DataFrame:
     comparator, since maps inside the structs cannot be sorted directly).  The
     group interval is the given text.  The result has ``manifest_name``,
     ``n_groups``, ``n_rules`` and ``doc_json``, the manifest as JSON with keys
-    in manifest order.  Nesting shuffles once on the manifest name; a
+    in manifest order.  A column ``manifest_labels``, if there is one, gives the
+    manifest's own labels.  Nesting shuffles once on the manifest name; a
     manifest's rules are bounded by the shard size limit.
     """
     rule = F.struct(F.col("alert_id").alias("_id"), F.col("alert").alias("alert"),
                     F.col("expr").alias("expr"), F.col("for_text").alias("for"),
                     F.col("labels").alias("labels"), F.col("annotations").alias("annotations"))
+    first_labels = [F.first("manifest_labels").alias("manifest_labels")] \
+        if "manifest_labels" in rules.columns else []
     groups = (rules.groupBy("manifest_name", "group_name")
-              .agg(F.first("group_interval", ignorenulls=True).alias("interval"),
+              .agg(*first_labels, F.first("group_interval", ignorenulls=True).alias("interval"),
                    F.collect_list(rule).alias("rules")))
     groups = groups.withColumn("rules", F.array_sort(
         "rules", lambda a, b: F.when(a["_id"] < b["_id"], -1)
@@ -185,7 +187,7 @@ def build_manifest_docs(rules: DataFrame) -> DataFrame:
     group = F.struct(F.col("group_name").alias("name"), F.col("interval").alias("interval"),
                      F.col("rules").alias("rules"))
     m = (groups.groupBy("manifest_name")
-         .agg(F.collect_list(group).alias("groups"),
+         .agg(*first_labels, F.collect_list(group).alias("groups"),
               F.count(F.lit(1)).alias("n_groups"),
               F.sum(F.size("rules")).alias("n_rules")))
     m = m.withColumn("groups", F.array_sort(
@@ -194,12 +196,34 @@ def build_manifest_docs(rules: DataFrame) -> DataFrame:
     doc = F.struct(
         F.lit(MANIFEST_API_VERSION).alias("apiVersion"),
         F.lit(MANIFEST_KIND).alias("kind"),
-        F.struct(F.col("manifest_name").alias("name")).alias("metadata"),
+        F.struct(F.col("manifest_name").alias("name"),
+                 *[F.col("manifest_labels").alias("labels") for _ in first_labels]).alias("metadata"),
         F.struct(F.col("groups").alias("groups")).alias("spec"))
     return m.select("manifest_name", F.col("n_groups").cast("bigint"),
                     F.col("n_rules").cast("bigint"), F.to_json(doc).alias("doc_json"))
 
 
+def load_test_labels(index: Column) -> Column:
+    """The labels that the load-test generator gives the manifest of this index."""
+    return F.create_map(F.lit("app"), F.lit("alertmanager-loadtest"),
+                        F.lit("test-type"), F.lit("always-firing"),
+                        F.lit("vmrule-index"), index.cast("string"))
+
+
+def load_test_manifests(keys: DataFrame) -> DataFrame:
+    """Manifest documents of the load-test generator, with the labels it gives each manifest.
+
+    ``keys`` is as for ``expand_rules``.  Adds ``path``, the file each document belongs in.
+    """
+    rules = expand_rules(keys).withColumns({
+        "group_interval": F.lit("30s"),
+        "for_text": F.concat(F.col("for_s").cast("string"), F.lit("s")),
+        "manifest_labels": load_test_labels(F.col("manifest_index"))})
+    number = F.regexp_extract("manifest_name", "([0-9]+)$", 1)
+    return build_manifest_docs(rules).withColumn(
+        "path", F.concat(F.lit("vmrules/vmrule-"), F.format_string("%05d", number.cast("long")), F.lit(".yaml")))
+
+
 def generate_rules(spark, n_manifests: int = 1000, per_manifest: int = 200,
                    seed: int = 42) -> DataFrame:
     """A load-test catalog of ``n_manifests`` times ``per_manifest`` always-firing rules.
@@ -252,5 +276,5 @@ def evaluation_versions(changes: DataFrame,
     return (v.filter(~F.coalesce(F.col("deleted"), F.lit(False)))
             .select(F.col("rule_id").alias("alert_id"), "change_id",
                     F.col("ts").alias("valid_from"), "valid_to",
-                    duration_seconds("group_interval", default=30).alias("interval_s"),
+                    interval_seconds("group_interval").alias("interval_s"),
                     duration_seconds("for_text", default=0).alias("for_s")))

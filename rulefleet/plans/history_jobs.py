@@ -79,8 +79,9 @@ def alert_run_durations(spark: SparkSession, root: str) -> DataFrame:
                         "value", "first_ts", "last_ts", "n_ticks")
             .unionByName(fires.select("alert_id", "instance", F.col("ts").alias("t"),
                                       F.lit(1).alias("kind")), allowMissingColumns=True))
-    w = (Window.partitionBy("alert_id", "instance").orderBy("t", "kind")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Backwards in time, so that the frame grows by a row at each step.
+    w = (Window.partitionBy("alert_id", "instance").orderBy(F.desc("t"), F.desc("kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     nxt = both.withColumn("next_fire", F.min(F.when(F.col("kind") == 1, F.col("t"))).over(w))
     r = nxt.filter(F.col("kind") == 0)
     active_at = from_epoch_seconds("value")
@@ -211,12 +212,16 @@ ALERT_TRENDS_SQL = f"""SELECT date_trunc('hour', ts) AS hour, labels['team'] AS
 FROM alert_history WHERE metric = 'ALERTS' GROUP BY 1, 2"""
 
 
-def approx_distinct_firing_hourly(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct firing alerts per hour, by HyperLogLog++ with relative error ``rsd``."""
+def approx_distinct_firing_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct firing alerts per hour, counted exactly.
+
+    Hours with few alerts leave no room for a sketch's error, and each alert
+    reaches an hour's count once, however many rows it has.
+    """
     a = normalized_history(_history(spark, root)).filter(
         (F.col("metric") == ALERTS) & (F.col("state") == "firing"))
     return a.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.approx_count_distinct("alert_id", rsd).cast("bigint").alias("firing_est"))
+        F.countDistinct("alert_id").cast("bigint").alias("firing_est"))
 
 
 def alert_series(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +342,32 @@ c AS (SELECT note_id, t,
         (SELECT count(*) FROM act WHERE value >= t AND value < t + 900) AS after FROM d)
 SELECT note_id, make_timestamptz(t * 1000000) AS deploy_ts, before::BIGINT AS before,
   after::BIGINT AS after, CASE WHEN before > 0 THEN after / before END AS ratio FROM c"""
+
+
+def rule_owner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which evaluator instance evaluated each rule over time, with every handover.
+
+    One row per period of successive evaluations by the same instance.  The
+    window is per rule over its distinct evaluations, which a fold before the
+    shuffle leaves once per tick.
+    """
+    evals = normalized_history(_history(spark, root)).select("alert_id", "ts", "instance").distinct()
+    w = Window.partitionBy("alert_id").orderBy("ts", "instance")
+    before = F.lag("instance").over(w)
+    marked = evals.withColumn("prev_instance", before).withColumn(
+        "starts", before.isNull() | (before != F.col("instance")))
+    periods = marked.withColumn("period", F.count(F.when(F.col("starts"), 1)).over(w))
+    return periods.groupBy("alert_id", "instance", "period").agg(
+        F.min("ts").alias("from_ts"), F.max("ts").alias("to_ts"),
+        F.count(F.lit(1)).cast("bigint").alias("n_evals"),
+        F.max(F.when(F.col("starts"), F.col("prev_instance"))).alias("prev_instance")).drop("period")
+
+
+RULE_OWNER_HISTORY_SQL = f"""WITH e AS (
+  SELECT DISTINCT {NORM_SQL.format(c='alert_id')} AS alert_id, ts, instance FROM alert_history),
+p AS (SELECT *, lag(instance) OVER (PARTITION BY alert_id ORDER BY ts, instance) AS prev FROM e),
+g AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR prev <> instance)
+        OVER (PARTITION BY alert_id ORDER BY ts, instance) AS period FROM p)
+SELECT alert_id, instance, min(ts) AS from_ts, max(ts) AS to_ts, count(*)::BIGINT AS n_evals,
+  arg_min(prev, ts) FILTER (WHERE prev IS NULL OR prev <> instance) AS prev_instance
+FROM g GROUP BY alert_id, instance, period"""

@@ -17,7 +17,8 @@ def parse_configmap_dumps(dumps: DataFrame, body_col: str = "body") -> DataFrame
     same strings as raw UTF-8.
     """
     j = F.from_json(F.col(body_col), DUMP_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                     "allowSingleQuotes": "false"})
     out = dumps.withColumn("parsed", j)
     bad = F.col("parsed").isNull() | F.col("parsed._corrupt_record").isNotNull()
     return (out.withColumn("bad", bad)

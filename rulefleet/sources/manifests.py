@@ -10,11 +10,11 @@ duration checks, catalogs) is built-in Spark expressions.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,11 +137,9 @@ def parse_manifest_files(files: DataFrame, text_col: str = "text") -> DataFrame:
     """
     spark = files.sparkSession
     ship_package(spark)
-    parallelism = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        # Parsing is CPU-bound Python; a table stored as few large files would
-        # otherwise be parsed by a few tasks only.
-        files = files.repartition(parallelism)
+    # Parsing is CPU-bound Python; a table stored as few large files would
+    # otherwise be parsed by a few tasks only.
+    files = files.repartition(spark.sparkContext.defaultParallelism)
     in_schema = files.schema
     out_schema = T.StructType(list(in_schema.fields) + _PARSED_FIELDS)
     names = [f.name for f in in_schema.fields]
@@ -229,18 +227,23 @@ def scan_manifest_folder(spark: SparkSession, path: str) -> DataFrame:
     return files
 
 
-def local_path(uri: str) -> str:
-    """File-system path of a ``file:`` URI; other paths are returned unchanged.
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store it lies in, as Spark's own readers resolve it.
 
-    The manifest writer runs Python file I/O on executors, so its target must
-    be a folder every executor mounts (local disk in local mode, a shared
-    mount on a cluster).
+    A path without a scheme belongs to the session's default file system, which
+    on a cluster is usually a shared one and not the local disk.
     """
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(p).toString()
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """A file system for the URI's scheme and the path in it; an unknown scheme is an error."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(uri)
 
 
 def _render(doc: dict) -> str:
@@ -251,36 +254,39 @@ def _render(doc: dict) -> str:
 
 
 def write_manifest_files(manifests: DataFrame, out_dir: str, name_col: str = "file_name",
-                         doc_col: str = "doc_json") -> DataFrame:
+                         doc_col: str = "doc_json", with_text: bool = False) -> DataFrame:
     """Write one block-style YAML file per row, on the executors.
 
     ``doc_col`` holds the manifest as JSON (keys in the order they should be
     written).  Each file is written to a unique temporary name in the target
     folder and renamed over the final name, so a file is either whole or
-    absent, and a rerun overwrites files of the same name.  Returns one row per
-    file with its path and byte size; the write happens when it is evaluated.
+    absent, and a rerun overwrites files of the same name.  ``out_dir`` may lie
+    in any store that PyArrow can write to (local or mounted folders, HDFS, S3,
+    Google Cloud Storage); other schemes are an error before anything is
+    written.  Returns one row per file with its path, byte size and, on demand,
+    its text; the write happens when it is evaluated.
     """
     ship_package(manifests.sparkSession)
-    out_dir = local_path(out_dir)
+    root = qualified_uri(manifests.sparkSession, out_dir)
+    open_store(root)
     out_schema = T.StructType([T.StructField(name_col, T.StringType()),
                                T.StructField("written_path", T.StringType()),
-                               T.StructField("bytes", T.LongType())])
+                               T.StructField("bytes", T.LongType())]
+                              + [T.StructField("text", T.StringType())] * with_text)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(out_dir, exist_ok=True)
+        store, folder = open_store(root)
         for pdf in batches:
-            paths, sizes = [], []
+            rows = []
             for name, doc_json in zip(pdf[name_col].tolist(), pdf[doc_col].tolist()):
-                text = _render(json.loads(doc_json)).encode("utf-8")
-                final = os.path.join(out_dir, name)
-                os.makedirs(os.path.dirname(final), exist_ok=True)
+                text = _render(json.loads(doc_json))
+                final = f"{folder}/{name}"
+                store.create_dir(final.rpartition("/")[0])
                 tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-                with open(tmp, "wb") as fh:
-                    fh.write(text)
-                os.replace(tmp, final)
-                paths.append(final)
-                sizes.append(len(text))
-            yield pd.DataFrame({name_col: pdf[name_col].tolist(),
-                                "written_path": paths, "bytes": sizes})
+                with store.open_output_stream(tmp) as out:
+                    out.write(text.encode("utf-8"))
+                store.move(tmp, final)
+                rows.append((name, f"{root}/{name}", len(text.encode("utf-8")), text))
+            yield pd.DataFrame([r[:len(out_schema)] for r in rows], columns=out_schema.names)
 
     return manifests.select(name_col, doc_col).mapInPandas(write, out_schema)

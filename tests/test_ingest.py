@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rulefleet.operators.catalog import current_catalog, upsert_catalog
+from rulefleet.operators.catalog import configured_rules, current_catalog, upsert_catalog
 from rulefleet.plans.history_jobs import ingest_alert_history, ingest_alert_history_job
 from rulefleet.sources.samples import clean_samples
 from rulefleet.streaming.sample_ingest import (
@@ -73,10 +73,11 @@ def test_history_append_twice_changes_nothing(spark, data_dir):
 
 def test_catalog_upsert_twice_changes_nothing(spark, data_dir):
     changes = spark.read.parquet(f"{data_dir}/odd/rule_changes.parquet")
-    empty = spark.createDataFrame(
-        [], "alert_id string, change_id bigint, updated_ts timestamp, manifest_name string, "
-            "group_name string, alert string, for_s bigint, severity string")
-    once = upsert_catalog(empty, changes)
-    twice = upsert_catalog(once, changes)
-    assert once.count() == twice.count() == current_catalog(changes).count() > 0
-    assert once.exceptAll(twice).count() == 0
+    middle = changes.agg(F.percentile_approx("change_id", 0.5)).first()[0]
+    older, newer = changes.filter(F.col("change_id") <= middle), changes.filter(F.col("change_id") > middle)
+    want = sorted(map(str, current_catalog(changes).collect()))
+    once = upsert_catalog(None, changes)
+    assert sorted(map(str, configured_rules(upsert_catalog(once, changes)).collect())) == want
+    # Older changes that arrive last don't bring deleted rules back.
+    late = upsert_catalog(upsert_catalog(None, newer), older)
+    assert sorted(map(str, configured_rules(late).collect())) == want

@@ -4,9 +4,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from rulefleet.operators.catalog import build_manifest_docs, expand_rules, generate_keys
+from rulefleet.operators.catalog import (
+    build_manifest_docs, expand_rules, generate_keys, load_test_manifests,
+)
 from rulefleet.plans.catalog_jobs import roundtrip_problems
 from rulefleet.plans.manifest_jobs import import_rules, plan_and_apply
 from rulefleet.sources.manifests import (
@@ -101,6 +104,31 @@ def _generated_rules(spark):
                     "labels", "annotations")
 
 
+def test_manifests_go_to_a_target_with_a_scheme(spark):
+    out = "file://" + tempfile.mkdtemp(prefix="rulefleet-scheme-")
+    docs = load_test_manifests(generate_keys(spark, 2, 3))
+    written = write_manifest_files(docs.withColumnRenamed("path", "file_name"), out, with_text=True)
+    rows = written.collect()
+    assert {r.file_name for r in rows} == {"vmrules/vmrule-00001.yaml", "vmrules/vmrule-00002.yaml"}
+    parsed = parse_manifest_files(scan_manifest_folder(spark, out)).collect()
+    assert {p.text for p in parsed} == {r.text for r in rows}
+    assert {p.docs[0].labels["vmrule-index"] for p in parsed} == {"1", "2"}
+    assert {p.docs[0].labels["app"] for p in parsed} == {"alertmanager-loadtest"}
+    with pytest.raises(Exception):
+        write_manifest_files(docs.withColumnRenamed("path", "file_name"), "nowhere://x/y")
+
+
+def test_a_lost_rule_is_the_only_problem(spark):
+    live = _generated_rules(spark)
+    docs = build_manifest_docs(live).withColumn("file_name", F.concat("manifest_name", F.lit(".yaml")))
+    out = tempfile.mkdtemp(prefix="rulefleet-lost-")
+    write_manifest_files(docs, out).count()
+    back = flatten_manifest_rules(parse_manifest_files(scan_manifest_folder(spark, out)))
+    first = live.agg(F.min("alert_id")).first()[0]
+    problems = roundtrip_problems(live, back.filter(F.col("alert_id") != first)).collect()
+    assert [(p.alert_id, p.problem) for p in problems] == [(first, "missing")]
+
+
 def test_export_import_round_trip(spark):
     live = _generated_rules(spark)
     docs = build_manifest_docs(live).withColumn(
