@@ -1,9 +1,9 @@
 """Jobs over evaluator starts and reloads: uptime, state restore and carry-over.
 
 Starts are a small table (one row per process start or reload), but the
-rule log and the saved series are large.  Matching them is a range join;
-the starts side is broadcast only after its row count is checked, and
-otherwise joined on day buckets.
+rule log and the saved series are large.  Saved rows meet the starts of their
+instance by hour, and the few that remain look up their rule's versions by id,
+so every join has keys to spread on.
 """
 
 from __future__ import annotations
@@ -18,20 +18,11 @@ from rulefleet.operators import state as st
 from rulefleet.sources.history import FOR_STATE
 from rulefleet.sources.tables import read_table
 
-# Starts tables up to this many rows are broadcast to the range joins.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def _starts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "evaluator_starts")
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` as is."""
-    n = df.count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
-
-
 def evaluator_uptime(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime of each evaluator process between starts, with hot reloads counted."""
     s = _starts(spark, root)
@@ -60,35 +51,68 @@ SELECT start_id, instance, start_ts AS from_ts, to_ts,
 FROM s"""
 
 
-def configured_at(changes: DataFrame, points: DataFrame, id_fn=catalog_id,
-                  point_col: str = "start_ts", keys: list[str] | None = None) -> DataFrame:
-    """Rules configured at each point: the version valid then is not a deletion.
+def _versions(changes: DataFrame, id_fn) -> DataFrame:
+    """Versions that configure a rule: ``alert_id``, ``ts`` and ``valid_to``, the next version's."""
+    d = changes.select("change_id", "ts", "alert_id", "deleted") \
+        .dropDuplicates(["change_id"]).withColumn("alert_id", id_fn(F.col("alert_id")))
+    w = Window.partitionBy("alert_id").orderBy("ts", "change_id")
+    return d.withColumn("valid_to", F.lead("ts").over(w)) \
+        .filter(~F.coalesce("deleted", F.lit(False))).select("alert_id", "ts", "valid_to")
+
+
+def configured_only(rows: DataFrame, changes: DataFrame, id_fn=catalog_id,
+                    point_col: str = "start_ts") -> DataFrame:
+    """Those of ``rows`` whose ``alert_id`` was configured at their time ``point_col``.
 
-    Versions become intervals ``[ts, next ts)`` per rule id; each point finds
-    the version whose interval holds it.  ``points`` is broadcast when small
-    (its row count is checked), so the large version table is not shuffled.
+    That is, the rule's latest version by then is not a deletion.
     """
-    keys = keys or ["start_id"]
-    d = changes.select("change_id", "ts", "alert_id", "deleted") \
-        .dropDuplicates(["change_id"]).withColumn("rid", id_fn(F.col("alert_id")))
-    w = Window.partitionBy("rid").orderBy("ts", "change_id")
-    v = d.withColumn("valid_to", F.lead("ts").over(w)).filter(~F.coalesce("deleted", F.lit(False)))
-    p, _ = small_side(points.select(*keys, point_col))
-    cond = [v["ts"] <= p[point_col], v["valid_to"].isNull() | (p[point_col] < v["valid_to"])]
-    return v.join(p, cond).select(*keys, F.col("rid").alias("alert_id"))
+    v = _versions(changes, id_fn)
+    cond = [rows["alert_id"] == v["alert_id"], v["ts"] <= rows[point_col],
+            v["valid_to"].isNull() | (rows[point_col] < v["valid_to"])]
+    return rows.join(v, cond, "left_semi")
+
+
+def configured_counts(changes: DataFrame, points: DataFrame, id_fn=catalog_id) -> DataFrame:
+    """How many rules are configured at each ``start_ts`` of ``points``, by ``start_id``.
+
+    Every version adds one when it takes effect and takes one away when the
+    next one does.  These steps are summed by day, and within its day up to
+    each point, so rules are counted without being listed.
+    """
+    v = _versions(changes, id_fn)
+    steps = v.select(F.col("ts").alias("t"), F.lit(1).alias("step")) \
+        .union(v.filter("valid_to is not null").select("valid_to", F.lit(-1))) \
+        .groupBy("t").agg(F.sum("step").alias("step")).withColumn("day", F.to_date("t"))
+    days = steps.groupBy("day").agg(F.sum("step").alias("total"))
+    days = days.union(points.select(F.to_date("start_ts"), F.lit(0))) \
+        .groupBy("day").agg(F.sum("total").alias("total"))
+    # One row per day: small enough for one ordered pass.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    line = steps.withColumn("start_id", F.lit(None).cast("bigint")).unionByName(points.select(
+        F.col("start_ts").alias("t"), F.lit(0).alias("step"), F.to_date("start_ts").alias("day"),
+        "start_id"))
+    # Rows of the same time belong to the frame, whatever their order.
+    so_far = F.sum("step").over(Window.partitionBy("day").orderBy("t"))
+    return line.withColumn("so_far", so_far).filter("start_id is not null").join(days, "day") \
+        .select("start_id", (F.col("so_far") + F.col("before")).alias("configured"))
 
 
 def saved_state_before(history: DataFrame, points: DataFrame, lookback_s: int,
                        id_col: Column, point_col: str = "start_ts") -> DataFrame:
     """``ALERTS_FOR_STATE`` rows of the same instance in ``[point - lookback, point)``.
 
-    Saved series rows are joined to the (broadcast, size-checked) points on
-    instance, with the time window as a filter.
+    Saved rows and points are joined on instance and hour; a point stands in
+    every hour that its lookback touches.
     """
+    hour = lambda seconds: F.floor(seconds / 3600)
     f = history.filter(F.col("metric") == FOR_STATE).select(
-        id_col.alias("alert_id"), "instance", "ts", "value", "series_id")
-    p, _ = small_side(points.select("start_id", "instance", point_col))
-    cond = [f["instance"] == p["instance"],
+        id_col.alias("alert_id"), "instance", "ts", "value", "series_id") \
+        .withColumn("hour", hour(F.unix_seconds("ts")))
+    end = F.unix_seconds(point_col)
+    p = points.select("start_id", "instance", point_col, F.explode(
+        F.sequence(hour(end - lookback_s), hour(end))).alias("hour"))
+    cond = [f["instance"] == p["instance"], f["hour"] == p["hour"],
             f["ts"] >= p[point_col] - F.make_interval(secs=F.lit(lookback_s)),
             f["ts"] < p[point_col]]
     return f.join(p, cond).select("start_id", p[point_col], f["alert_id"], f["ts"], f["value"],
@@ -107,13 +131,11 @@ def restore_seeds(history: DataFrame, changes: DataFrame, starts: DataFrame,
     s = starts.filter(
         (F.col("kind") == "start") & F.coalesce("write_enabled", F.lit(False))
         & F.coalesce("read_enabled", F.lit(False)))
-    conf = configured_at(changes, s, id_fn=conf_id)
     saved_id = saved_id if saved_id is not None else F.translate(F.trim("alert_id"), "-", "_")
     saved = saved_state_before(history, s, lookback_s, saved_id)
     latest = saved.groupBy("start_id", "start_ts", "alert_id").agg(
         F.max_by(F.struct("ts", "value"), F.struct("ts", "series_id")).alias("r"))
-    j = latest.join(conf, ["start_id", "alert_id"])
-    return j.select("start_id", "alert_id", "start_ts", F.col("r.ts").alias("saved_ts"),
+    return configured_only(latest, changes, conf_id).select("start_id", "alert_id", "start_ts", F.col("r.ts").alias("saved_ts"),
                     from_epoch_seconds("r.value").alias("active_at"))
 
 
@@ -153,11 +175,11 @@ FROM l JOIN conf USING (start_id, alert_id)"""
 def restore_coverage(spark: SparkSession, root: str, lookback_s: int = 3600) -> DataFrame:
     """Per start: configured rules, those active before it, restored and lost."""
     s = _starts(spark, root).filter(F.col("kind") == "start")
-    conf = configured_at(read_table(spark, root, "rule_changes"), s, id_fn=sample_id_key)
+    changes = read_table(spark, root, "rule_changes")
     saved = saved_state_before(read_table(spark, root, "alert_history"), s, lookback_s,
-                               normalize_id("alert_id")).select("start_id", "alert_id").distinct()
-    active = conf.join(saved, ["start_id", "alert_id"], "left_semi")
-    n_conf = conf.groupBy("start_id").agg(F.count(F.lit(1)).alias("configured"))
+                               normalize_id("alert_id")).select("start_id", "start_ts", "alert_id").distinct()
+    active = configured_only(saved, changes, sample_id_key)
+    n_conf = configured_counts(changes, s, sample_id_key)
     n_act = active.groupBy("start_id").agg(F.count(F.lit(1)).alias("active"))
     restore = F.coalesce("write_enabled", F.lit(False)) & F.coalesce("read_enabled", F.lit(False))
     out = s.join(n_conf, "start_id", "left").join(n_act, "start_id", "left")
@@ -199,8 +221,7 @@ def reload_state(history: DataFrame, changes: DataFrame, reloads: DataFrame,
         F.max_by(F.struct("ts", "value"), F.struct("ts", "series_id")).alias("r")) \
         .select("start_id", "start_ts", "alert_id", F.col("r.ts").alias("state_ts"),
                 F.col("r.value").alias("value"))
-    conf = configured_at(changes, reloads, id_fn=sample_id_key)
-    live = live.join(conf, ["start_id", "alert_id"], "left_semi")
+    live = configured_only(live, changes, sample_id_key)
     dels = changes.filter(F.col("deleted")).select(
         sample_id_key("alert_id").alias("alert_id"), F.col("ts").alias("del_ts"))
     cond = [live["alert_id"] == dels["alert_id"], dels["del_ts"] > live["state_ts"],
@@ -259,14 +280,13 @@ def states_across_starts(samples: DataFrame, changes: DataFrame, starts: DataFra
 
     Returns ``instance``, ``alert_id``, ``eval_ts``, ``active_at``, ``state``,
     ``seeded_by`` (``restore``, ``reload`` or null) and ``seed_start_id``.
-    The starts table is broadcast after its row count is checked; the tick
-    table is shuffled once on the rule for the run windows.
+    The tick table is shuffled once on the rule for the run windows.
     """
     versions = cat.evaluation_versions(changes, sample_id_key)
     s = samples.select(sample_id_key("alert_id").alias("alert_id"), "ts", "ingest_ts", "value")
     active = st.active_candidates(s, versions).drop("first_seen")
     active = active.join(rule_owners(history), "alert_id", "left")
-    breaks, _ = small_side(starts.select("instance", F.col("start_ts").alias("break_ts")))
+    breaks = starts.select("instance", F.col("start_ts").alias("break_ts"))
     keys = ["instance", "alert_id"]
     runs = st.runs(active, keys, breaks=breaks)
 
@@ -276,8 +296,8 @@ def states_across_starts(samples: DataFrame, changes: DataFrame, starts: DataFra
     reloads = starts.filter(F.col("kind") == "reload")
     carried = reload_state(history, changes, reloads, reload_lookback_s) \
         .select("start_id", "alert_id", "active_at", F.lit("reload").alias("seeded_by"))
-    where, _ = small_side(starts.select("start_id", "instance", "start_ts"))
-    seeds = restored.unionByName(carried).join(where, "start_id") \
+    seeds = restored.unionByName(carried) \
+        .join(starts.select("start_id", "instance", "start_ts"), "start_id") \
         .withColumnRenamed("active_at", "seed_active_at")
 
     # Runs that begin on the first tick of their grid at or after a start.

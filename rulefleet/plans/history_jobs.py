@@ -267,25 +267,28 @@ def deploy_intervals(notes: DataFrame) -> DataFrame:
 def overlay_deploys(spark: SparkSession, root: str) -> DataFrame:
     """Each saved ``ALERTS`` sample tagged with the latest deploy at or before it.
 
-    A range join done as an equi-join: deploy intervals are exploded into the
-    UTC days they cover, joined to samples on the day, then filtered by time.
-    Each sample meets only the intervals of its own day.
+    A range join done as an equi-join: each deploy is carried forward into the
+    five-minute spans that it is the latest in, joined to samples on the span,
+    then filtered by time.  Deploys are usually that far apart, so a sample
+    meets one or two of them, and samples spread over many spans.
     """
     h = _history(spark, root).filter(F.col("metric") == ALERTS).select("series_id", "ts")
     iv = deploy_intervals(read_table(spark, root, "deploy_notes"))
     last_ts = h.agg(F.max("ts")).first()[0]
-    end_day = F.lit(last_ts).cast("date") if last_ts is not None else F.current_date()
-    from_day = F.to_date(F.timestamp_millis("time_ms"))
-    to_day = F.coalesce(F.to_date(F.timestamp_millis("to_ms")), F.greatest(end_day, from_day))
-    days = iv.withColumn("day", F.explode(F.sequence(from_day, F.greatest(to_day, from_day))))
-    hd = h.withColumn("day", F.to_date("ts")).withColumn("ts_ms", F.unix_millis("ts"))
-    cond = [hd["day"] == days["day"], days["time_ms"] <= hd["ts_ms"],
-            days["to_ms"].isNull() | (hd["ts_ms"] < days["to_ms"])]
-    j = hd.join(days, cond, "left")
-    return j.select(hd["series_id"], hd["ts"], days["note_id"].alias("deploy_note_id"),
-                    F.timestamp_millis(days["time_ms"]).alias("deploy_ts"),
-                    F.when(days["text"].startswith(DEPLOY_PREFIX),
-                           F.substring(days["text"], len(DEPLOY_PREFIX) + 1, 1 << 30))
+    span = lambda ms: F.floor(ms / 300_000)
+    last_ms = F.unix_millis(F.lit(last_ts).cast("timestamp"))
+    # The last deploy stands until the last sample; none reaches further than that.
+    until = F.greatest(F.least(F.coalesce("to_ms", last_ms), last_ms), F.col("time_ms"))
+    spans = iv.withColumn("span", F.explode(F.sequence(
+        span(F.col("time_ms")), span(F.coalesce(until, F.col("time_ms"))))))
+    hd = h.withColumn("ts_ms", F.unix_millis("ts")).withColumn("span", span(F.col("ts_ms")))
+    cond = [hd["span"] == spans["span"], spans["time_ms"] <= hd["ts_ms"],
+            spans["to_ms"].isNull() | (hd["ts_ms"] < spans["to_ms"])]
+    j = hd.join(spans, cond, "left")
+    return j.select(hd["series_id"], hd["ts"], spans["note_id"].alias("deploy_note_id"),
+                    F.timestamp_millis(spans["time_ms"]).alias("deploy_ts"),
+                    F.when(spans["text"].startswith(DEPLOY_PREFIX),
+                           F.substring(spans["text"], len(DEPLOY_PREFIX) + 1, 1 << 30))
                     .alias("deploy_path"))
 
 
