@@ -159,17 +159,13 @@ def ordered_parsable_dumps(dumps: DataFrame) -> DataFrame:
 
 def diff_shards(spark: SparkSession, root: str) -> DataFrame:
     """Rule shards added or removed between consecutive dumps of a namespace."""
-    dumps = _dumps(spark, root)
-    pairs = ordered_parsable_dumps(dumps).filter(F.col("prev_dump_id").isNotNull()) \
-        .select("namespace", "dump_id", "prev_dump_id")
-    names = rule_shards(dumps).select("dump_id", "name").distinct()
-    cur = pairs.join(names, "dump_id")
-    prev = pairs.join(names.withColumnRenamed("dump_id", "prev_dump_id"), "prev_dump_id")
-    keys = ["dump_id", "name"]
-    added = cur.join(prev.select(*keys), keys, "left_anti").withColumn("change", F.lit("added"))
-    removed = prev.join(cur.select(*keys), keys, "left_anti").withColumn("change", F.lit("removed"))
-    cols = ["namespace", "dump_id", "prev_dump_id", "name", "change"]
-    return added.select(*cols).unionByName(removed.select(*cols))
+    pairs = per_dump_shards(_dumps(spark, root)).withColumn("prev_names", F.lag("names").over(
+        Window.partitionBy("namespace").orderBy("fetched_ts", "dump_id"))) \
+        .filter(F.col("prev_dump_id").isNotNull())
+    changed = lambda names, without, change: F.transform(
+        F.array_except(names, without), lambda n: F.struct(n.alias("name"), F.lit(change).alias("change")))
+    return pairs.select("namespace", "dump_id", "prev_dump_id", F.inline(F.concat(
+        changed("names", "prev_names", "added"), changed("prev_names", "names", "removed"))))
 
 
 DIFF_SHARDS_SQL = f"""WITH {ITEMS_CTE},
