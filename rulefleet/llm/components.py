@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 stars.select("b", "b").distinct())
         mark = now
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # Written out, so that the join can split a node with very many neighbours.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"),
                                                              F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))

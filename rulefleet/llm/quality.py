@@ -34,7 +34,7 @@ BASE_RULES = (
 )
 RULES = (
     Rule("mean_word_length", least=2, most=20),
-    Rule("symbol_share", most=0.1),
+    Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.02),
     Rule("dup_line_share", most=0.5),
 )
@@ -84,7 +84,7 @@ def compiled(rules: tuple[Rule, ...], found: Column) -> Column:
         "n_words": w.n_words,
         "repeat_share": share(w.n_repeat_words, w.n_words),
         "mean_word_length": share(w.word_chars, w.n_words),
-        "symbol_share": share(found.n_symbols, w.word_chars),
+        "symbols_per_word": share(found.n_symbols, w.n_words),
         "stop_word_share": share(w.n_stop_words, w.n_words),
         "dup_line_share": share(lines.n_dup_lines, lines.n_lines),
     }
