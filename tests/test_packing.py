@@ -8,6 +8,7 @@ from rulefleet.operators.packing import (
     MUST_OPEN, fill_table, next_fit, pack_next_fit, packed_from,
 )
 from rulefleet.operators.shards import shard_history
+from rulefleet.plans.manifest_jobs import reshard_steps
 
 
 def brute_force(rows, limit):
@@ -81,6 +82,28 @@ def test_fill_table_agrees_with_packing_from_every_fill():
             assert packed_from(fill, 20, int(sizes.sum()), *table) == (opened.sum(), final)
 
 
+def test_replay_in_ranges_equals_a_repack_per_step(spark):
+    rnd = random.Random(6)
+    names = [f"m{n}" for n in range(40)]
+    # made-up rollout: some positions failed, and files replace or add manifests
+    steps = [(p, rnd.sample(names[:5 + p // 3], rnd.randint(1, 3)), rnd.choice([5, 30, 45, 60, 120]))
+             for p in range(1, 110) if rnd.random() < 0.8]
+    first, size, want, shards = {}, {}, [], None
+    for position, changed, size_now in steps:
+        for name in changed:
+            first.setdefault(name, (position, name))
+            size[name] = size_now
+        order = sorted(size, key=first.get)
+        opened, _, _ = next_fit(np.array([size[n] for n in order]), 100)
+        now = int(opened.sum())
+        want.append((position, now, sum(size.values()),
+                     "start" if shards is None else "reload" if now == shards else "restart"))
+        shards = now
+    df = spark.createDataFrame(steps, "position long, names array<string>, bytes long")
+    for ranges in (1, 7, 40):
+        assert sorted(map(tuple, reshard_steps(df, 100, ranges).collect())) == want
+
+
 def test_no_shard_over_limit_except_oversize(spark, data_dir):
     from pyspark.sql import functions as F
 
