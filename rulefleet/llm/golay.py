@@ -43,7 +43,8 @@ _UPPER, _CHANGES = _tables()
 def codeword_keys(words: np.ndarray) -> np.ndarray:
     """The 12-bit numbers of each word's key codewords, ``KEYS`` columns with repeats.
 
-    A word with a single key repeats it in every column.
+    The word's own codeword, the nearest, is in the first column; a word with
+    fewer keys repeats them.
     """
     upper = words >> _CHECK_BITS
     remainder = _UPPER[upper] ^ (words & (1 << _CHECK_BITS) - 1)

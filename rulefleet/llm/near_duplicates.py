@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulefleet.llm.components import connected_components
-from rulefleet.llm.golay import codeword_keys
+from rulefleet.llm.golay import KEYS, codeword_keys
 from rulefleet.llm.text import per_text, stored
 from rulefleet.session import ship_package
 
@@ -34,6 +34,13 @@ _SEED = 42
 _SEGMENTS = ((0, 21), (21, 21), (42, 22))
 _SMALL = 32
 
+# Pairs of codewords that make a key: one of the two is always the segment's own, in column 0.
+# If one segment is equal in two prints, so is its codeword, and the other's keys meet.  If both
+# differ in one bit, each print has the other's own codewords among its keys: the first segment's
+# own codeword of one print and the second's of the other are a key of both.
+_FIRST = [0] * KEYS + list(range(1, KEYS))
+_SECOND = list(range(KEYS)) + [0] * (KEYS - 1)
+
 
 def simhash(text: str, shingle: int = SHINGLE_WORDS) -> int:
     """The fingerprint of a text, as a signed 64-bit number; 0 for a text without words."""
@@ -61,9 +68,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(prints), 4096):
             part = prints[at:at + 4096]
             words = [codeword_keys(part >> low & (1 << bits) - 1) for low, bits in _SEGMENTS]
-            keys = [n << 24 | words[i][:, :, None] << 12 | words[j][:, None, :]
+            keys = [n << 24 | words[i][:, _FIRST] << 12 | words[j][:, _SECOND]
                     for n, (i, j) in enumerate(((0, 1), (0, 2), (1, 2)))]
-            keys = np.sort(np.concatenate([k.reshape(len(part), -1) for k in keys], 1), axis=1)
+            keys = np.sort(np.concatenate(keys, axis=1), axis=1)
             new = np.ones(keys.shape, bool)
             new[:, 1:] = keys[:, 1:] != keys[:, :-1]
             yield pa.RecordBatch.from_arrays(

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from rulefleet.llm import golay
+from rulefleet.llm import golay, near_duplicates
 from rulefleet.llm.components import connected_components
 from rulefleet.llm.decontamination import benchmark_matches
 from rulefleet.llm.near_duplicates import (
@@ -168,3 +169,22 @@ def test_long_threads_lead_to_their_first_message(spark):
     df = spark.createDataFrame(chat, "conv_id long, turn int, role string, text string")
     rows = unquoted_conversations(df).collect()
     assert {(r.turn, r.thread, r.depth) for r in rows} == {(n, 0, n) for n in range(300)}
+
+
+def test_prints_that_differ_in_four_bits_share_a_key():
+    rnd = np.random.default_rng(4)
+    prints = rnd.integers(-1 << 63, 1 << 63, 4000, dtype=np.int64)
+    others = prints.copy()
+    for row in range(len(others)):
+        for bit in rnd.choice(64, 4, replace=False):
+            others[row] ^= np.int64(1) << np.int64(bit) if bit < 63 else np.int64(-1 << 63)
+
+    def keys(values):
+        found = {}
+        for batch in near_duplicates._keys([pa.RecordBatch.from_arrays([pa.array(values)], ["print"])]):
+            for key, value in zip(*(c.to_pylist() for c in batch.columns)):
+                found.setdefault(value, set()).add(key)
+        return found
+
+    a, b = keys(prints), keys(others)
+    assert all(a[x] & b[y] for x, y in zip(prints.tolist(), others.tolist()))
