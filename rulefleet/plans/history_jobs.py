@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulefleet.functions.ids import normalize_id
 from rulefleet.functions.times import from_epoch_seconds
 from rulefleet.operators.ranking import with_neighbour
 from rulefleet.sources.history import ALERTS, FOR_STATE, dedup_history, normalized_history

@@ -1,6 +1,5 @@
 """Manifest files: parsing and validation, flattening, export and import round trip."""
 
-import json
 import os
 import tempfile
 
