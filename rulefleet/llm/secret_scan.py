@@ -4,6 +4,7 @@ Plain patterns find assignments, access ids and long hexadecimal strings.
 Encoded candidates (base64 or hexadecimal runs, armoured keys, dotted tokens)
 are decoded and parsed: a key must have the nested lengths of its encoding, a
 signed token a header that names its algorithm.  Only those that parse count.
+What a run decodes to is searched for keys as well, so an encoded key file counts.
 """
 
 import base64
@@ -24,9 +25,11 @@ _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
-_ARMOURED = re.compile("-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([A-Za-z0-9+/=\\s]+)-----END "
-                       "\\1PRIVATE KEY-----")
-_BASE64 = re.compile("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{48,}={0,2}")
+_ARMOURED = re.compile("-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\\s]|\\\\+[nrt/])+)"
+                       "-----END \\1PRIVATE KEY-----")
+# Escapes of JSON strings and settings files: line ends go, slashes stay.
+_ESCAPE = re.compile(r"\\+(?:[nrt]|(?=/))")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{48,}={0,2})")
 _ANY_HEX = re.compile("(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
@@ -98,6 +101,22 @@ def names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
+def find_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of private keys: armoured, or in runs of base64 or hexadecimal digits."""
+    found = []
+    if "PRIVATE KEY-----" in text:
+        found += [m.span() for m in _ARMOURED.finditer(text)
+                  if is_private_key(decode_base64(_ESCAPE.sub("", m[2])))]
+    found += [m.span(1) for m in _BASE64.finditer(text) if holds_key(decode_base64(m[1]))]
+    found += [m.span() for m in _ANY_HEX.finditer(text) if holds_key(bytes.fromhex(m[0]))]
+    return found
+
+
+def holds_key(data: bytes) -> bool:
+    """Whether decoded bytes are a private key or a text with one, itself encoded or not."""
+    return is_private_key(data) or bool(find_keys(data.decode("latin-1")))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Finds as (kind, start, end) in code points, by start and then kind."""
     found = []
@@ -107,13 +126,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    if "PRIVATE KEY-----" in text:
-        found += [("key", *m.span()) for m in _ARMOURED.finditer(text)
-                  if is_private_key(decode_base64(m[2]))]
-    found += [("key", *m.span()) for m in _BASE64.finditer(text)
-              if m[0][0] in "Mb" and is_private_key(decode_base64(m[0]))]
-    found += [("key", *m.span()) for m in _ANY_HEX.finditer(text)
-              if m[0].startswith(("30", "6f")) and is_private_key(bytes.fromhex(m[0]))]
+    found += [("key", *span) for span in find_keys(text)]
     if "eyJ" in text:
         found += [("signed", *m.span()) for m in _SIGNED.finditer(text) if names_algorithm(m[1])]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2])) if found else found
