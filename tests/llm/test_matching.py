@@ -164,6 +164,25 @@ def test_quotes_become_links_and_order(spark):
     assert unquoted_conversations(df.limit(0)).count() == 0
 
 
+def test_quotes_lead_to_the_message_that_wrote_them_last_and_whole(spark):
+    # Made-up chat turns for the test; lines recur in several messages.
+    chat = [
+        (0, "Good day.\nHow are you?"),
+        (1, "Good day.\nHow are you?\nThe tests fail."),
+        (2, "> Good day.\n> How are you?\n> The tests fail.\nWhich ones?"),
+        (3, "Good day.\nHow are you?\nI fixed one. The other needs a new\ndisk and more time. Wait."),
+        (4, "> Good day. How\n> are you? The tests\n> fail.\nStill?"),
+        (5, "> The other needs\n> a new disk and\n> more time.\nFine."),
+        (6, "I fixed one.\nGood day."),
+        (7, "> How are you?\n> I fixed one. The other needs a new\nThanks."),
+        (8, "> Good day.\nBye."),
+    ]
+    df = spark.createDataFrame([(1, turn, "user", text) for turn, text in chat],
+                               "conv_id long, turn int, role string, text string")
+    found = {r.turn: r.reply_to for r in unquoted_conversations(df).collect()}
+    assert found == {0: None, 1: None, 2: 1, 3: None, 4: 1, 5: 3, 6: None, 7: 3, 8: 6}
+
+
 def test_long_threads_lead_to_their_first_message(spark):
     chat = [(1, n, "user", (f"> line {n - 1}\n" if n else "") + f"line {n}") for n in range(300)]
     df = spark.createDataFrame(chat, "conv_id long, turn int, role string, text string")
