@@ -12,11 +12,32 @@ from pyspark.sql import functions as F
 
 from rulefleet.llm.text import let, words
 
-# Common function words of English, German, French and Spanish.
+# Common function words, a line or two for each language or group of close ones.
 STOP_WORDS = """the of and to in is that for with was on are as it be by this from at or an
 der die das und ist nicht ein eine zu den von mit sich des auf für im dem
 le la les et est une dans que qui pour par sur pas du des au avec
-el los las y en un una por con para del se no es al lo""".split()
+el los las y en un una por con para del se no es al lo
+il di che è e non per sono della nel da si gli i
+o a os as do da em um uma não com mais dos na no ao
+de het een van en dat niet te zijn voor met op er aan
+och att det som på är av för den till inte med og til af ikke ikkje ei
+w i z na nie się że do jest to v je se že a za ve sa s u su da
+și în nu cu care este din pe ce la mai
+bir ve bu da de için ile çok ne ama və üçün
+és hogy nem egy az is de van meg ja on ei se että oli ning oma
+yang dan di ini itu dengan untuk dari tidak ang ng sa mga at na ay
+và của là có không được cho các một trong những với người
+ya na wa kwa ni katika za la i el els amb per ir yra kad su un ir ka
+и в не на что с по как это к из у за от для но і й у що з та до є
+је у да се са на от е за ще ў што ды және мен бұл бір да нь бол байна
+και το να η της ο του των που με για από είναι σε στο την τα δεν
+في من على أن إلى عن التي الذي هذا هذه ما لا و مع كان
+و در به از که این را با است برای کے میں کی ہے اور سے کا کو نے
+של את על לא זה הוא עם גם כי אל היא יש או
+के का की में है और से को पर यह कि ने एक भी नहीं हैं आहे आणि या व छ र मा को""".split()
+
+# All characters but letters of scripts for which there is no list above.
+_NOT_UNLISTED = r"[\P{L}\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\p{IsArabic}\p{IsHebrew}\p{IsDevanagari}]+"
 
 
 class Rule(NamedTuple):
@@ -73,7 +94,10 @@ def measures(text: Column) -> Column:
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
     symbols = F.length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long")
-    return F.struct(counts.alias("words"), line_counts.alias("lines"), symbols.alias("n_symbols"))
+    unlisted = F.when(F.octet_length(body) == F.length(body), F.lit(0)).otherwise(
+        F.length(F.regexp_replace(body, _NOT_UNLISTED, ""))).cast("long")
+    return F.struct(counts.alias("words"), line_counts.alias("lines"), symbols.alias("n_symbols"),
+                    unlisted.alias("n_unlisted_letters"))
 
 
 def compiled(rules: tuple[Rule, ...], found: Column) -> Column:
@@ -85,16 +109,18 @@ def compiled(rules: tuple[Rule, ...], found: Column) -> Column:
         "repeat_share": share(w.n_repeat_words, w.n_words),
         "mean_word_length": share(w.word_chars, w.n_words),
         "symbols_per_word": share(found.n_symbols, w.n_words),
-        "stop_word_share": share(w.n_stop_words, w.n_words),
+        # Unknown, and so no reason to drop a text, where most of it is in scripts without a list.
+        "stop_word_share": F.when(2 * found.n_unlisted_letters <= w.word_chars,
+                                  share(w.n_stop_words, w.n_words)),
         "dup_line_share": share(lines.n_dup_lines, lines.n_lines),
     }
     verdict = F.lit(True)
     for rule in rules:
         value = values[rule.measure]
         if rule.least is not None:
-            verdict = verdict & (value >= rule.least)
+            verdict = verdict & F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict = verdict & (value <= rule.most)
+            verdict = verdict & F.coalesce(value <= rule.most, F.lit(True))
     return verdict
 
 

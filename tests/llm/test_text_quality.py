@@ -36,6 +36,22 @@ def test_measures_match_a_plain_count(spark):
         assert not (r.base_failed and r.kept)
 
 
+def test_clean_texts_in_many_languages_are_kept(spark):
+    # Made-up sentences for the test, repeated with numbered words in between.
+    clean = ["Мы пошли в лес и долго искали грибы, но не нашли",
+             "Το παιδί πήγε στο σχολείο και είδε τον φίλο του",
+             "ذهب الولد إلى المدرسة في الصباح مع صديقه",
+             "लड़का सुबह स्कूल में गया और उसने किताब को पढ़ा",
+             "소년은 아침에 학교에 가서 친구를 만나고 책을 읽었다",
+             "Chłopiec poszedł do szkoły i nie wrócił na obiad"]
+    fill = lambda text: " ".join(f"{word} {text.split()[-1]}{n}" if n % 2 else word
+                                 for n, word in enumerate(text.split() * 12))
+    junk = ["keyword", "товар", "λέξη"]
+    texts = [fill(t) for t in clean] + [" ".join(f"{t}{n}" for n in range(90)) for t in junk]
+    rows = with_quality(documents(spark, texts)).select("doc_id", "quality.*").collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(len(clean)))
+
+
 def test_quality_is_one_projection(spark, capsys):
     with_quality(documents(spark, ["a"])).select("quality.kept").explain("formatted")
     plan = capsys.readouterr().out
