@@ -209,7 +209,7 @@ def near_duplicate_groups(prints: DataFrame, most: int = MAX_DISTANCE) -> DataFr
     ``prints`` should be stored, as it is read more than once.
     """
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(print_links(firsts.select("fingerprint")))
+    groups = connected_components(print_links(firsts.select("fingerprint"), most))
     groups = stored(groups.withColumnRenamed("node", "fingerprint").join(firsts, "fingerprint"),
                     "groups")
     named = groups.join(groups.groupBy("root").agg(F.min("first").alias("group_first")), "root") \

@@ -59,6 +59,14 @@ def test_groups_match_brute_force(spark):
     assert [got[n] for n in range(len(prints))] == _groups(prints)
 
 
+def test_groups_keep_to_the_given_distance(spark):
+    prints = [0, 0b11, 0b11111]  # 2, 3 and 5 bits apart
+    df = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint long")
+    for most in (1, 2, 3):
+        got = {r.doc_id: r.component_id for r in near_duplicate_groups(df, most).collect()}
+        assert [got[n] for n in range(len(prints))] == _groups(prints, most)
+
+
 def test_blocks_of_a_large_group_lose_no_link(spark):
     prints = [int(n) for n in range(0, 1 << 9)]  # all within one key's group
     df = spark.createDataFrame([(p,) for p in prints], "print long")
