@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefleet.llm.collocations import collocations
 from rulefleet.llm.decontamination import benchmark_matches
 from rulefleet.llm.license_scan import MIN_COVERED, license_scan
 from rulefleet.llm.near_duplicates import fingerprint, near_duplicate_groups
@@ -107,3 +108,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity(F.col("text"), train(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words occur together most beyond chance."""
+    return collocations(table(spark, folder, "documents", "lang", "text"))
