@@ -4,9 +4,9 @@ Each task packs the documents it reads, one after the other, so nothing is
 shuffled.  A level array counts the open windows by fill.  A document goes to
 the fill level, or to a new window, for which the sum of the squared counts
 grows least; this keeps windows of all fills at hand, and most close exactly.
-Documents longer than a window fill whole windows first.  When many windows are
-open, and at the end of a task, the emptiest are poured into the gaps of the
-fullest, so that a task leaves one partly filled window at most.
+Documents longer than a window fill whole windows first.  Windows beyond a limit
+of open ones, and all at the end of a task, are closed by pouring the emptiest
+into the gaps of the fullest, so that a task leaves one partly filled window at most.
 """
 
 import json
@@ -20,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 from rulefleet.llm.token_counts import byte_symbols
 from rulefleet.session import ship_package
 
 WINDOW = 2048
 END_ID = 1
-MAX_OPEN = 512
+MAX_OPEN = 4096
 _BATCH_WINDOWS = 1000
 
 # How byte-level vocabularies of this family split text before merging.
@@ -45,6 +46,20 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text, however long its runs of white space are."""
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The pattern above gives up on some hundred thousand spaces in a row; the library's own doesn't.
+        return np.array(_library(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class SumOfSquaresPacker:
     """Packs pieces ``(document, start, document tokens, ids)`` into windows of ``size`` ids."""
 
@@ -78,7 +93,7 @@ class SumOfSquaresPacker:
         else:
             self._keep(level + need, window)
             if int(levels.sum()) > self.max_open:
-                yield from self._pour()
+                yield from self._pour(self.max_open)
 
     def _take(self, level: int) -> list[tuple]:
         self.levels[level] -= 1
@@ -88,33 +103,31 @@ class SumOfSquaresPacker:
         self.levels[level] += 1
         self.open.setdefault(level, []).append(window)
 
-    def _pour(self) -> Iterator[list[tuple]]:
-        """Fill the fullest open windows with pieces of the emptiest; keep one at most."""
-        windows = [(level, w) for level in sorted(self.open, reverse=True) for w in self.open[level]]
-        self.open.clear()
-        self.levels[:] = 0
-        loose: list[tuple] = []
-        while windows:
-            fill, window = windows.pop(0)
-            while fill < self.size and (loose or windows):
-                if not loose:
-                    loose = windows.pop()[1]
+    def _pour(self, most: int) -> Iterator[list[tuple]]:
+        """Fill the fullest windows with pieces of the emptiest until no more than ``most`` are open."""
+        while (left := int(self.levels.sum())) > most:
+            filled = np.flatnonzero(self.levels)
+            low, high = int(filled[0]), int(filled[-1])
+            if left == 1:
+                break
+            loose, window = self._take(low), self._take(high)
+            while loose and high < self.size:
                 doc, start, total, ids = loose.pop()
-                cut = min(len(ids), self.size - fill)
+                cut = min(len(ids), self.size - high)
                 window.append((doc, start, total, ids[:cut]))
-                fill += cut
+                high += cut
                 if cut < len(ids):
                     loose.append((doc, start + cut, total, ids[cut:]))
-            if fill == self.size:
+            if high == self.size:
                 yield window
             else:
-                self._keep(fill, window)
-            if loose and not windows:
-                windows, loose = [(sum(len(p[3]) for p in loose), loose)], []
+                self._keep(high, window)
+            if loose:
+                self._keep(sum(len(p[3]) for p in loose), loose)
 
     def finish(self) -> Iterator[list[tuple]]:
         """Close all windows; the last may be partly filled."""
-        yield from self._pour()
+        yield from self._pour(0)
         for windows in self.open.values():
             yield from windows
         self.open.clear()
@@ -140,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                        ("offset", pa.int64()), ("ids", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = load_tokenizer(tokenizer), SumOfSquaresPacker(window)
+        packer = SumOfSquaresPacker(window)
         # Sequence ids: the task's number above the number of the window in the task.
         number = TaskContext.get().partitionId() << 33
         columns: list[list] = [[] for _ in arrow]
@@ -148,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         def windows():
             for batch in batches:
                 for doc, body in zip(*batch.columns):
-                    ids = encoder.encode_to_numpy(body.as_py() or "", allowed_special="all")
+                    ids = token_ids(body.as_py() or "", tokenizer)
                     yield from packer.add(doc.as_py(), np.append(ids, end_id).astype("<u4"))
             yield from packer.finish()
 

@@ -32,10 +32,20 @@ def test_packer_keeps_every_id_and_fills_windows(max_open):
         assert np.array_equal(np.concatenate([got[s] for s in sorted(got)]), ids)
 
 
+def test_pouring_closes_only_the_windows_beyond_the_limit():
+    packer, cut = SumOfSquaresPacker(1000, 8), set()
+    for number in range(40):
+        # Made-up sizes of which no two fit together.
+        for window in packer.add(number, np.arange(501 + number)):
+            cut |= {doc for doc, _, total, ids in window if len(ids) < total}
+    assert packer.levels.sum() == 8 and sum(map(len, packer.open.values())) == 8
+    assert len(cut) < 40
+
+
 def test_packed_documents_round_trip(spark):
     path = default_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    texts = [*ODD_TEXTS, "end <|endoftext|> start"]
+    texts = [*ODD_TEXTS, "end <|endoftext|> start", "a" + " " * 2_000_000 + "b", "\n" * 1_000_000]
     rows = pack_documents(documents(spark, texts), path).collect()
     sequences, docs = defaultdict(list), defaultdict(dict)
     for r in rows:
