@@ -193,7 +193,9 @@ def print_links(prints: DataFrame, most: int = MAX_DISTANCE, block: int = BLOCK)
         _linker(most, block), "a long, b long, key int, block int, held array<long>"), "near")
     held = found.filter("held is not null").select("key", "block", "held")
     others = held.select("key", F.col("block").alias("other"), F.col("held").alias("right"))
-    crossed = held.join(others, "key").filter("block < other").select("held", "right") \
+    # One key may have many blocks: their pairs are dealt out before they are compared.
+    pairs = held.join(others, "key").filter("block < other").repartition(tasks, "key", "block", "other")
+    crossed = pairs.select("held", "right") \
         .mapInArrow(_pair_linker(most), "a long, b long")
     return found.filter("held is null").select("a", "b").union(crossed)
 
