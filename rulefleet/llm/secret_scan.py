@@ -29,7 +29,9 @@ _ARMOURED = re.compile("-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=
                        "-----END \\1PRIVATE KEY-----")
 # Escapes of JSON strings and settings files: line ends go, slashes stay.
 _ESCAPE = re.compile(r"\\+(?:[nrt]|(?=/))")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{48,}={0,2})")
+# Runs may be wrapped into lines, the last of which may be short.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?<=\\)[nrt])?([A-Za-z0-9+/_-]{48,}"
+                     r"(?:\r?\n[ \t]*[A-Za-z0-9+/_-]{48,})*(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)?={0,2})")
 _ANY_HEX = re.compile("(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
@@ -101,13 +103,22 @@ def names_algorithm(header: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
+def _keys_in_run(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Keys in a base64 run: over all its lines, without a last one that is other text, or line by line."""
+    lines = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^\s]+", text[start:end])]
+    for last in dict.fromkeys((len(lines), len(lines) - 1)):
+        if last and holds_key(decode_base64(text[start:lines[last - 1][1]])):
+            return [(start, lines[last - 1][1])]
+    return [line for line in lines if len(lines) > 2 and holds_key(decode_base64(text[slice(*line)]))]
+
+
 def find_keys(text: str) -> list[tuple[int, int]]:
     """Start and end of private keys: armoured, or in runs of base64 or hexadecimal digits."""
     found = []
     if "PRIVATE KEY-----" in text:
         found += [m.span() for m in _ARMOURED.finditer(text)
                   if is_private_key(decode_base64(_ESCAPE.sub("", m[2])))]
-    found += [m.span(1) for m in _BASE64.finditer(text) if holds_key(decode_base64(m[1]))]
+    found += [span for m in _BASE64.finditer(text) for span in _keys_in_run(text, *m.span(1))]
     found += [m.span() for m in _ANY_HEX.finditer(text) if holds_key(bytes.fromhex(m[0]))]
     return found
 
