@@ -5,9 +5,11 @@ once, word by word; at each word the automaton knows the longest run ending
 there that occurs in some template (the matching statistics).  Runs that can't
 grow further are chained per template, in order and with small gaps, so an
 edited or wrapped notice is still found as one span with the share of the
-template that it covers.
+template that it covers.  Licences of one family share most of their words, so
+of spans that overlap only the one that explains most words stays.
 """
 
+from bisect import bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -130,7 +132,19 @@ class LicenseAutomaton:
                     near.append(chain)
                     chains.append((number, chain))
                 open_chains[number] = near
-        return [(self.labels[n], c[0], c[1], c[3] / self.sizes[n]) for n, c in chains]
+        return self._best([(self.labels[n], c[0], c[1], c[3] / self.sizes[n], c[3]) for n, c in chains])
+
+    @staticmethod
+    def _best(spans: list[tuple]) -> list[tuple[str, int, int, float]]:
+        """The spans that overlap no better one: a find before a hint, then by words and share matched."""
+        starts, kept = [], []
+        for label, start, end, covered, _ in sorted(
+                spans, key=lambda s: (s[3] < MIN_COVERED, -s[4], -s[3], s[1])):
+            at = bisect_right(starts, start)
+            if (at == 0 or kept[at - 1][2] <= start) and (at == len(kept) or end <= starts[at]):
+                starts.insert(at, start)
+                kept.insert(at, (label, start, end, covered))
+        return kept
 
 
 @lru_cache(maxsize=1)

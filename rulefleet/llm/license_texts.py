@@ -50,4 +50,12 @@ http://mozilla.org/MPL/2.0/."""),
     ("cc-by-nc", "licensed under CC BY-NC 4.0"),
     ("cc-by-nc",
      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-sa", """licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0
+International License"""),
+    ("cc-by-nc-nd", "licensed under CC BY-NC-ND 4.0"),
+    ("cc-by-nc-nd", """licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0
+International License"""),
 )
