@@ -31,6 +31,13 @@ def map_value_bytes(col: Column | str) -> Column:
     return F.coalesce(total, F.lit(0).cast("bigint"))
 
 
+def map_bytes(col: Column | str) -> Column:
+    """Sum of UTF-8 byte lengths of a map's keys and values; 0 for a null or empty map."""
+    c = F.col(col) if isinstance(col, str) else col
+    keys = F.aggregate(F.map_keys(c), F.lit(0).cast("bigint"), lambda acc, k: acc + F.octet_length(k))
+    return F.coalesce(keys, F.lit(0).cast("bigint")) + map_value_bytes(c)
+
+
 def readable_size(col: Column | str) -> Column:
     """``<x> MB`` from 1 MiB, ``<x> KB`` from 1 KiB, else ``<n> bytes``.
 

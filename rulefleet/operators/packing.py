@@ -13,8 +13,9 @@ scope that holds a large share of all items, so the work is split instead:
    For the first, the fill it starts from isn't known yet, but all that fill
    decides is which item opens the first new shard.  One backward pass over the
    sizes tells, for every such item, how many shards follow and how full the
-   last one gets.  These tables, two rows per partition however many scopes
-   there are, are chained on the driver in partition order.
+   last one gets.  One task reads these tables, two per partition however many
+   scopes there are, in order and one at a time; only where each partition
+   starts from, a few numbers, reaches the driver.
 3. A second pass emits every item with its shard number, rank and running
    size, each first segment starting from its now known fill and offsets.
 
@@ -93,7 +94,53 @@ def fill_table(sizes: np.ndarray, limit: int):
         opens[i] = opens[j] + 1
         fills[i] = last[i] if j == n else fills[j]
     leading = min(n, int(np.searchsorted(ends, limit, side="right")) + 1)
-    return ends[:leading].tolist(), opens[:leading], fills[:leading]
+    return _shortened(ends[:leading], opens[:leading], fills[:leading], limit)
+
+
+def _shortened(reach, opens, fills, limit: int):
+    """A fill table with one entry for each run of equal results, and none that no fill leads to."""
+    # No fill leaves room for more than the limit.
+    reach, opens, fills = np.minimum(reach, limit + 1), np.array(opens), np.array(fills)
+    keep = np.ones(len(reach), dtype=bool)
+    # An empty item opens a shard only as the first of all.
+    keep[1:] = reach[1:] != reach[:-1]
+    reach, opens, fills = reach[keep], opens[keep], fills[keep]
+    last = np.ones(len(reach), dtype=bool)
+    last[:-1] = (opens[1:] != opens[:-1]) | (fills[1:] != fills[:-1])
+    return reach[last].tolist(), opens[last].tolist(), fills[last].tolist()
+
+
+# Bytes and fill table of no items at all.
+NO_ITEMS = (0, [], [], [])
+
+
+def one_item(size: int, limit: int) -> tuple:
+    """Bytes and fill table of a single item."""
+    return size, [min(size, limit + 1)], [1], [MUST_OPEN if size > limit else size]
+
+
+def joined(first: tuple, second: tuple, limit: int) -> tuple:
+    """Bytes and fill table of two consecutive segments, each given as bytes and fill table.
+
+    Packing both takes no look at their items, so a tree of segments that are
+    joined two by two is kept up to date by joining along one path.
+    """
+    if not first[1]:
+        return second
+    if not second[1]:
+        return first
+    after = [packed_from(fill, limit, *second) for fill in first[3]]
+    reach = list(first[1])
+    opens = [o + more for o, (more, _) in zip(first[2], after)]
+    fills = [fill for _, fill in after]
+    # A fill that takes in the whole first segment goes on into the second.
+    for at, o, f in zip(*second[1:]):
+        if reach[-1] > limit:
+            break
+        reach.append(first[0] + at)
+        opens.append(o)
+        fills.append(f)
+    return first[0] + second[0], *_shortened(reach, opens, fills, limit)
 
 
 def packed_from(fill: int, limit: int, n_bytes: int, reach, opens, fills) -> tuple[int, int]:
@@ -167,17 +214,25 @@ def pack_next_fit(items: DataFrame, limit: int, scope: str = "scope",
             rows.append(row())
         yield pd.DataFrame(rows, columns=[f.name for f in _SUMMARY_SCHEMA.fields])
 
-    # Where each partition's first segment starts: fill, and the scope's items, bytes and shards.
-    first_state = {}
-    current, state = None, None
-    for row in sorted(ordered.mapInPandas(summarize, _SUMMARY_SCHEMA).collect()):
-        if row.scope_repr != current:
-            current, state = row.scope_repr, (MUST_OPEN, 0, 0, 0)
-        if row.seg == 0:
-            first_state[row.pid] = state
-        fill, items_before, bytes_before, opens_before = state
-        opened, fill = packed_from(fill, limit, row.n_bytes, row.reach, row.opens, row.fills)
-        state = (fill, items_before + row.n_items, bytes_before + row.n_bytes, opens_before + opened)
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Where each partition's first segment starts: fill, and the scope's items, bytes and shards."""
+        current, state = None, None
+        for pdf in batches:
+            starts = []
+            for row in pdf.itertuples():
+                if row.scope_repr != current:
+                    current, state = row.scope_repr, (MUST_OPEN, 0, 0, 0)
+                if row.seg == 0:
+                    starts.append((row.pid, *state))
+                fill, items_before, bytes_before, opens_before = state
+                opened, fill = packed_from(fill, limit, row.n_bytes, row.reach, row.opens, row.fills)
+                state = (fill, items_before + row.n_items, bytes_before + row.n_bytes, opens_before + opened)
+            yield pd.DataFrame(starts, columns=["pid", "fill", "items", "bytes", "opened"])
+
+    # Partitions are numbered in the order of their items.
+    first_state = {row[0]: row[1:] for row in ordered.mapInPandas(summarize, _SUMMARY_SCHEMA)
+                   .repartition(1).sortWithinPartitions("pid", "seg")
+                   .mapInPandas(chain, "pid int, fill long, items long, bytes long, opened long").collect()}
 
     out_schema = T.StructType([f for f in in_fields if f.name != "_pid"] + [
         T.StructField("shard", T.LongType()), T.StructField("oversize", T.BooleanType()),

@@ -91,15 +91,23 @@ def with_annotation(plan: DataFrame, time_col: str = "planned_ts") -> DataFrame:
                         F.when(F.col("ok"), F.concat(F.lit(DEPLOY_PREFIX), F.col("path")))))
 
 
+def winning_documents(applied_docs: DataFrame) -> DataFrame:
+    """Per manifest name, the document of a rollout that is applied last.
+
+    ``applied_docs`` has ``name``, ``position``, ``path`` and ``doc``, and may
+    have ``doc_pos``, the document's place in its file.
+    """
+    order = [c for c in ("position", "path", "doc_pos") if c in applied_docs.columns]
+    cols = [c for c in applied_docs.columns if c != "name"]
+    packed = F.max_by(F.struct(*cols), F.struct(*order))
+    return applied_docs.groupBy("name").agg(packed.alias("v")).select("name", "v.*")
+
+
 def upsert_manifests(catalog: DataFrame | None, applied_docs: DataFrame) -> DataFrame:
-    """Upsert manifests by name: the valid document of the highest position wins.
+    """Put the manifests of a rollout into a catalog of earlier ones, by name.
 
-    ``applied_docs`` has ``name``, ``position``, ``path`` and ``doc``;
-    ``catalog`` (if given) has the same columns.  Re-applying the same files
-    changes nothing.
+    A rollout replaces whatever earlier rollouts left of its manifests, wherever
+    in their order that stood.  Applying the same files again changes nothing.
     """
-    both = applied_docs if catalog is None else catalog.unionByName(applied_docs)
-    cols = [c for c in both.columns if c != "name"]
-    packed = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("position", "path"))
-    return (both.groupBy("name").agg(packed.alias("v"))
-            .select("name", *[F.col(f"v.{c}").alias(c) for c in cols]))
+    new = winning_documents(applied_docs)
+    return new if catalog is None else catalog.join(new, "name", "left_anti").unionByName(new)

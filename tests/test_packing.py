@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from rulefleet.operators.packing import (
-    MUST_OPEN, fill_table, next_fit, pack_next_fit, packed_from,
+    MUST_OPEN, fill_table, joined, next_fit, pack_next_fit, packed_from,
 )
 from rulefleet.operators.shards import shard_history
 from rulefleet.plans.manifest_jobs import reshard_steps
@@ -82,6 +82,25 @@ def test_fill_table_agrees_with_packing_from_every_fill():
             assert packed_from(fill, 20, int(sizes.sum()), *table) == (opened.sum(), final)
 
 
+def test_joined_tables_equal_the_table_of_all_items():
+    rnd = random.Random(4)
+    for _ in range(500):
+        parts = [np.array([rnd.choice([0, 0, rnd.randint(1, 9), rnd.randint(1, 24)])
+                           for _ in range(rnd.randint(0, 9))], dtype=np.int64) for _ in range(3)]
+        tables = [(int(p.sum()), *fill_table(p, 20)) for p in parts]
+        whole = joined(joined(tables[0], tables[1], 20), tables[2], 20)
+        assert whole == joined(tables[0], joined(tables[1], tables[2], 20), 20)
+        for fill in range(MUST_OPEN, 21):
+            opened, _, final = next_fit(np.concatenate(parts), 20, fill)
+            assert packed_from(fill, 20, *whole) == (opened.sum(), final)
+
+
+def test_small_and_empty_items_leave_short_tables():
+    assert [len(t) for t in fill_table(np.zeros(5000, dtype=np.int64), 100)] == [1, 1, 1]
+    sizes = np.array([10, 0, 0, 0, 95] * 1000, dtype=np.int64)
+    assert len(fill_table(sizes, 100)[0]) <= 2
+
+
 def test_replay_in_ranges_equals_a_repack_per_step(spark):
     rnd = random.Random(6)
     names = [f"m{n}" for n in range(40)]
