@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rulefleet.functions.durations import duration_seconds
+from rulefleet.functions.ids import normalize_id
 from rulefleet.functions.times import from_epoch_seconds
 from rulefleet.operators.ranking import with_neighbour
 from rulefleet.sources.history import ALERTS, FOR_STATE, dedup_history, normalized_history
@@ -373,3 +375,169 @@ g AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR prev <> instance)
 SELECT alert_id, instance, min(ts) AS from_ts, max(ts) AS to_ts, count(*)::BIGINT AS n_evals,
   arg_min(prev, ts) FILTER (WHERE prev IS NULL OR prev <> instance) AS prev_instance
 FROM g GROUP BY alert_id, instance, period"""
+
+
+def _saved_runs(history: DataFrame) -> DataFrame:
+    """Runs of the saved state series: rule, instance and start (``value``), with first and last tick."""
+    return normalized_history(history).filter(F.col("metric") == FOR_STATE) \
+        .groupBy("alert_id", "instance", "value").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def hold_changes(changes: DataFrame) -> DataFrame:
+    """Changes that give a rule in force another hold: ``old_for_s`` and ``new_for_s``."""
+    versions = changes.select("change_id", "ts", normalize_id("alert_id").alias("alert_id"), F.struct(
+        F.coalesce("deleted", F.lit(False)).alias("deleted"), duration_seconds("for_text").alias("for_s")).alias("v")) \
+        .dropDuplicates(["change_id"])
+    before = F.lag("v").over(Window.partitionBy("alert_id").orderBy("ts", "change_id"))
+    return versions.withColumn("b", before).filter("not v.deleted and not b.deleted and v.for_s != b.for_s") \
+        .select("change_id", "alert_id", "ts", F.col("b.for_s").alias("old_for_s"), F.col("v.for_s").alias("new_for_s"))
+
+
+def runs_before(runs: DataFrame, asked: DataFrame, days: int) -> DataFrame:
+    """How many runs of a rule ended in the ``days`` before a time and lasted long enough.
+
+    ``runs`` has ``alert_id``, ``ended`` and ``lasted`` (microseconds), ``asked``
+    distinct rows of ``alert_id``, ``ts`` and ``least``.  Adds ``n`` to those.
+    No run is paired with each time that is asked about: runs are counted by
+    day, and only the two days at the ends of a span are counted up in order.
+    """
+    day = F.lit(86_400_000_000)
+    holds = asked.select("alert_id", "least").distinct()
+    ended = runs.join(holds, "alert_id").filter("lasted >= least").select(
+        "alert_id", "least", F.unix_micros("ended").alias("t"), F.lit(1).alias("run"))
+    ends = asked.withColumn("until", F.unix_micros("ts")).withColumn("since", F.col("until") - day * days)
+    edges = ends.select("alert_id", "least", F.explode(F.array("since", "until")).alias("t"), F.lit(0).alias("run"))
+    by_day = lambda df: df.withColumn("day", F.floor(F.col("t") / day))
+    # At equal times the place that is asked about comes first, as a run must end before it.
+    order = Window.partitionBy("alert_id", "least", "day").orderBy("t", "run").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counted = by_day(ended.union(edges.distinct())).withColumn("n", F.sum("run").over(order)) \
+        .filter("run = 0").select("alert_id", "least", "t", "n")
+    at = lambda name: counted.select("alert_id", "least", F.col("t").alias(name), F.col("n").alias(f"n_{name}"))
+    totals = by_day(ended).groupBy("alert_id", "least", "day").agg(F.count("*").alias("n"))
+    first, last = F.floor(F.col("since") / day), F.floor(F.col("until") / day)
+    whole = ends.withColumn("day", F.explode(F.sequence(first, last - 1))) \
+        .join(totals, ["alert_id", "least", "day"]).groupBy("alert_id", "least", "ts").agg(F.sum("n").alias("n_days"))
+    return ends.join(at("since"), ["alert_id", "least", "since"]).join(at("until"), ["alert_id", "least", "until"]) \
+        .join(whole, ["alert_id", "least", "ts"], "left").select(
+            "alert_id", "ts", "least",
+            (F.coalesce("n_days", F.lit(0)) + F.col("n_until") - F.col("n_since")).cast("bigint").alias("n"))
+
+
+def hold_change_backtest(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """For each change of a rule's hold, how many of the past runs fire under the old and the new one."""
+    changed = hold_changes(read_table(spark, root, "rule_changes")).checkpoint()
+    lasted = F.unix_micros("last_ts") - F.round(F.col("value") * 1_000_000).cast("bigint")
+    runs = _saved_runs(read_table(spark, root, "alert_history")).select(
+        "alert_id", F.col("last_ts").alias("ended"), lasted.alias("lasted"))
+    any_length = F.lit(-(1 << 62))
+    asked = changed.select("change_id", "alert_id", "ts", "old_for_s", "new_for_s", F.inline(F.array(
+        *[F.struct(F.lit(name).alias("name"), least.cast("bigint").alias("least")) for name, least in (
+            ("n_runs", any_length), ("fired_old", F.col("old_for_s") * 1_000_000),
+            ("fired_new", F.col("new_for_s") * 1_000_000))])))
+    counts = runs_before(runs, asked.select("alert_id", "ts", "least").distinct(), days)
+    return asked.join(counts, ["alert_id", "ts", "least"]) \
+        .groupBy("change_id", "alert_id", "ts", "old_for_s", "new_for_s").agg(*[
+            F.max(F.when(F.col("name") == name, F.col("n"))).alias(name)
+            for name in ("n_runs", "fired_old", "fired_new")])
+
+
+NORMAL_ID_SQL = NORM_SQL.format(c="alert_id")
+
+
+def _seconds_sql(column: str) -> str:
+    return f"""CASE WHEN regexp_full_match(trim({column}), '[0-9]+[sm]')
+      THEN CAST(regexp_extract(trim({column}), '^([0-9]+)', 1) AS BIGINT)
+        * CASE WHEN right(trim({column}), 1) = 'm' THEN 60 ELSE 1 END ELSE 0 END"""
+
+
+HOLD_CHANGE_BACKTEST_SQL = f"""WITH v AS (
+  SELECT change_id, ts, {NORMAL_ID_SQL} AS rid, coalesce(deleted, false) AS gone, {_seconds_sql('for_text')} AS f
+  FROM rule_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ts) = 1),
+w AS (SELECT *, lag(gone) OVER o AS was_gone, lag(f) OVER o AS old_f FROM v
+      WINDOW o AS (PARTITION BY rid ORDER BY ts, change_id)),
+r AS (SELECT {NORMAL_ID_SQL} AS rid, max(ts) AS ended, epoch_us(max(ts)) - CAST(round(value * 1e6) AS BIGINT) AS lasted
+      FROM alert_history WHERE metric = 'ALERTS_FOR_STATE' GROUP BY rid, instance, value)
+SELECT change_id, w.rid AS alert_id, ts, old_f AS old_for_s, f AS new_for_s, count(ended)::BIGINT AS n_runs,
+  count(*) FILTER (WHERE lasted >= old_f * 1000000)::BIGINT AS fired_old,
+  count(*) FILTER (WHERE lasted >= f * 1000000)::BIGINT AS fired_new
+FROM w LEFT JOIN r ON r.rid = w.rid AND ended < ts AND ended >= ts - INTERVAL 7 DAY
+WHERE NOT gone AND NOT was_gone AND f <> old_f GROUP BY ALL"""
+
+
+def missed_ticks(history: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Evaluations skipped inside saved runs, per ``hour``.
+
+    ``intervals`` has ``alert_id`` and ``interval_s``.  Per run and hour the
+    ticks that should be there follow from the run's first and last one; those
+    that are there are counted.  No grid of ticks is made.
+    """
+    saved = normalized_history(history).filter(F.col("metric") == FOR_STATE) \
+        .select("alert_id", "instance", "value", F.unix_micros("ts").alias("t")).distinct() \
+        .join(intervals.select("alert_id", (F.col("interval_s") * 1_000_000).alias("step")), "alert_id")
+    hour = F.lit(3_600_000_000)
+    on_grid = lambda t: F.when(F.col(t) % F.col("step") == 0, 1).otherwise(0)
+    there = saved.groupBy(F.floor(F.col("t") / hour).alias("h")).agg((-F.sum(on_grid("t"))).alias("n"))
+    runs = saved.groupBy("alert_id", "instance", "value", "step").agg(F.min("t").alias("a"), F.max("t").alias("b"))
+    # Of a run's ticks, the first and the last are there by definition.
+    due = runs.withColumn("h", F.explode(F.sequence(F.floor(F.col("a") / hour), F.floor(F.col("b") / hour)))) \
+        .withColumn("low", F.greatest("a", F.col("h") * hour)) \
+        .withColumn("high", F.least("b", (F.col("h") + 1) * hour - 1))
+    ticks = F.floor(F.col("high") / F.col("step")) - F.floor((F.col("low") - 1) / F.col("step"))
+    return due.groupBy("h").agg(F.sum(ticks).alias("n")).union(there).groupBy("h").agg(F.sum("n").alias("missed")) \
+        .select(F.timestamp_micros(F.col("h") * hour).alias("hour"), "missed")
+
+
+def load_test_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Hour by hour, whether evaluation keeps up: live rules, deploys, restarts, saved and missed evaluations."""
+    history, changes = read_table(spark, root, "alert_history"), read_table(spark, root, "rule_changes")
+    log = changes.select("change_id", "ts", normalize_id("alert_id").alias("alert_id"), "group_interval",
+                         F.when(F.coalesce("deleted", F.lit(False)), 0).otherwise(1).alias("live")) \
+        .dropDuplicates(["change_id"])
+    before = F.lag("live", 1, 0).over(Window.partitionBy("alert_id").orderBy("ts", "change_id"))
+    intervals = log.filter("group_interval is not null").groupBy("alert_id").agg(
+        F.max_by("group_interval", F.struct("ts", "change_id")).alias("g")) \
+        .select("alert_id", duration_seconds("g").alias("interval_s")).filter("interval_s > 0")
+    per_hour = lambda df, name, value=F.lit(1): df.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.sum(value).alias(name))
+    saved = normalized_history(history).select("alert_id", "instance", "ts").distinct()
+    parts = [
+        per_hour(log.withColumn("turn", F.col("live") - before), "turned", F.col("turn")),
+        per_hour(deploys(read_table(spark, root, "deploy_notes")).select(F.timestamp_millis("time_ms").alias("ts")), "deploys"),
+        per_hour(read_table(spark, root, "evaluator_starts").filter("kind = 'start'").select(F.col("start_ts").alias("ts")), "restarts"),
+        per_hour(saved, "saved"), missed_ticks(history, intervals)]
+    span = history.agg(F.date_trunc("hour", F.min("ts")).alias("a"), F.date_trunc("hour", F.max("ts")).alias("b"))
+    hours = span.filter("a is not null").select(F.explode(F.expr("sequence(a, b, interval 1 hour)")).alias("hour"), F.lit(True).alias("shown"))
+    for part in parts:
+        hours = hours.join(part, "hour", "full")
+    # One row per hour from here on, so a single window over all of them stays small.
+    live = F.sum("turned").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return hours.withColumn("live_rules", live).filter("shown").select("hour", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+        for c in ("live_rules", "deploys", "restarts", "saved", "missed")])
+
+
+LOAD_TEST_TIMELINE_SQL = f"""WITH h AS (SELECT unnest(generate_series(date_trunc('hour', min(ts)),
+    date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS hour FROM alert_history),
+c AS (SELECT change_id, ts, {NORMAL_ID_SQL} AS rid, group_interval, coalesce(deleted, false) AS gone
+      FROM rule_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ts) = 1),
+v AS (SELECT *, lead(ts) OVER (PARTITION BY rid ORDER BY ts, change_id) AS until FROM c),
+i AS (SELECT rid, {_seconds_sql('arg_max(group_interval, (ts, change_id))')} * 1000000 AS step
+      FROM c WHERE group_interval IS NOT NULL GROUP BY rid),
+s AS (SELECT DISTINCT {NORMAL_ID_SQL} AS rid, instance, value, epoch_us(ts) AS t FROM alert_history
+      WHERE metric = 'ALERTS_FOR_STATE'),
+r AS (SELECT rid, instance, value, step, min(t) AS a, max(t) AS b FROM s JOIN i USING (rid) WHERE step > 0 GROUP BY ALL),
+k AS (SELECT rid, instance, value, a, b, unnest(range((a // step + 1) * step, b, step)) AS t FROM r),
+m AS (SELECT date_trunc('hour', make_timestamptz(t)) AS hour, count(*) AS n
+      FROM k ANTI JOIN s USING (rid, instance, value, t) GROUP BY 1),
+d AS (SELECT date_trunc('hour', make_timestamptz(ms * 1000)) AS hour, count(*) AS n FROM (
+        SELECT DISTINCT CASE WHEN time < 100000000000 THEN time * 1000 ELSE time END AS ms, text
+        FROM deploy_notes WHERE list_contains(tags, 'vmrule-deploy')) GROUP BY 1),
+e AS (SELECT date_trunc('hour', start_ts) AS hour, count(*) AS n FROM evaluator_starts WHERE kind = 'start' GROUP BY 1),
+w AS (SELECT date_trunc('hour', ts) AS hour, count(DISTINCT ({NORMAL_ID_SQL}, instance, ts)) AS n
+      FROM alert_history GROUP BY 1),
+l AS (SELECT hour, count(rid) AS n FROM h LEFT JOIN v ON ts < hour + INTERVAL 1 HOUR
+        AND (until IS NULL OR until >= hour + INTERVAL 1 HOUR) AND NOT gone GROUP BY hour)
+SELECT hour, l.n::BIGINT AS live_rules, coalesce(d.n, 0)::BIGINT AS deploys, coalesce(e.n, 0)::BIGINT AS restarts,
+  coalesce(w.n, 0)::BIGINT AS saved, coalesce(m.n, 0)::BIGINT AS missed
+FROM l LEFT JOIN d USING (hour) LEFT JOIN e USING (hour) LEFT JOIN w USING (hour) LEFT JOIN m USING (hour)"""

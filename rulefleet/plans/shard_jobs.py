@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefleet.functions.sizes import map_value_bytes, map_value_chars, readable_size
-from rulefleet.sources.configmaps import configmap_items, parse_configmap_dumps
+from rulefleet.sources.configmaps import configmap_items, parse_configmap_dumps, shard_items
 from rulefleet.sources.tables import read_table
 
 NEEDLE = "rulefiles"
@@ -115,22 +115,29 @@ SELECT dump_id, namespace, name, size, {SHOWN_SQL.format(s='size')} AS shown,
        row_number() OVER (PARTITION BY dump_id ORDER BY size DESC, name)::BIGINT AS rank FROM s"""
 
 
+def dumped_shards(dumps: DataFrame) -> DataFrame:
+    """One row per parsable dump, with the ``name``, ``chars`` and ``bytes`` of each rule shard.
+
+    Bodies are parsed here once and left behind, so what follows moves names and
+    sizes only.
+    """
+    slim = F.transform(shard_items(F.col("parsed.items"), NEEDLE), lambda i: F.struct(
+        i["metadata"]["name"].alias("name"), map_value_chars(i["data"]).alias("chars"),
+        map_value_bytes(i["data"]).alias("bytes")))
+    return parse_configmap_dumps(dumps).filter(~F.col("bad")).select(
+        "dump_id", "namespace", "fetched_ts", slim.alias("shards"))
+
+
 def latest_parsable_dumps(dumps: DataFrame) -> DataFrame:
-    """Per namespace, the parsable dump with the latest fetch (ties: larger id)."""
-    ok = parse_configmap_dumps(dumps).filter(~F.col("bad")).select("dump_id", "namespace",
-                                                                  "fetched_ts")
-    last = ok.groupBy("namespace").agg(
-        F.max_by("dump_id", F.struct("fetched_ts", "dump_id")).alias("dump_id"))
-    return last
+    """Per namespace, the parsable dump with the latest fetch (ties: larger id) and its shards."""
+    return dumped_shards(dumps).groupBy("namespace").agg(F.max_by(
+        F.struct("dump_id", "shards"), F.struct("fetched_ts", "dump_id")).alias("d")).select("namespace", "d.*")
 
 
 def shard_fill_top(spark: SparkSession, root: str, limit: int = SHARD_LIMIT,
                    k: int = 5) -> DataFrame:
     """In each namespace's latest dump, the k fullest rule shards against the limit."""
-    dumps = _dumps(spark, root)
-    latest = latest_parsable_dumps(dumps).select("dump_id")
-    s = rule_shards(dumps.join(latest, "dump_id", "left_semi")).select(
-        "namespace", "name", map_value_bytes("data").alias("bytes"))
+    s = latest_parsable_dumps(_dumps(spark, root)).select("namespace", F.inline("shards"))
     w = Window.partitionBy("namespace").orderBy(F.desc("bytes"), "name")
     ranked = s.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
     return ranked.select("namespace", "rank", "name", "bytes",
@@ -149,14 +156,6 @@ SELECT namespace, rank, name, bytes, bytes / 1048576.0 AS fill, bytes > 1048576
 FROM r WHERE rank <= 5"""
 
 
-def ordered_parsable_dumps(dumps: DataFrame) -> DataFrame:
-    """Parsable dumps with the previous parsable dump of the same namespace."""
-    ok = parse_configmap_dumps(dumps).filter(~F.col("bad")).select("dump_id", "namespace",
-                                                                  "fetched_ts")
-    w = Window.partitionBy("namespace").orderBy("fetched_ts", "dump_id")
-    return ok.withColumn("prev_dump_id", F.lag("dump_id").over(w))
-
-
 def diff_shards(spark: SparkSession, root: str) -> DataFrame:
     """Rule shards added or removed between consecutive dumps of a namespace."""
     pairs = per_dump_shards(_dumps(spark, root)).withColumn("prev_names", F.lag("names").over(
@@ -184,17 +183,14 @@ SELECT namespace, dump_id, prev_dump_id, name, 'removed' FROM prv
 
 
 def per_dump_shards(dumps: DataFrame) -> DataFrame:
-    """Per parsable dump: shard names, count, characters and bytes (0 without shards)."""
-    d = ordered_parsable_dumps(dumps)
-    s = rule_shards(dumps).groupBy("dump_id").agg(
-        F.array_sort(F.collect_set("name")).alias("names"),
-        F.sum(map_value_chars("data")).alias("chars"),
-        F.sum(map_value_bytes("data")).alias("bytes"))
-    return (d.join(s, "dump_id", "left")
-            .withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
-            .withColumn("shard_count", F.size("names").cast("bigint"))
-            .withColumn("total_chars", F.coalesce("chars", F.lit(0)).cast("bigint"))
-            .withColumn("total_bytes", F.coalesce("bytes", F.lit(0)).cast("bigint")))
+    """Per parsable dump: shard names, count, characters and bytes (0 without shards), and the dump before."""
+    total = lambda field: F.aggregate(f"shards.{field}", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    w = Window.partitionBy("namespace").orderBy("fetched_ts", "dump_id")
+    return dumped_shards(dumps).select(
+        "dump_id", "namespace", "fetched_ts", F.array_sort(F.array_distinct("shards.name")).alias("names"),
+        total("chars").alias("total_chars"), total("bytes").alias("total_bytes")) \
+        .withColumn("shard_count", F.size("names").cast("bigint")) \
+        .withColumn("prev_dump_id", F.lag("dump_id").over(w))
 
 
 def shard_restarts_from_dumps(spark: SparkSession, root: str) -> DataFrame:

@@ -127,6 +127,42 @@ def _parse_text(text: str | None) -> tuple[int, bool, str | None, str | None]:
     return len(docs), True, None, json.dumps(canon, ensure_ascii=False)
 
 
+def _parse_rule_documents(text: str | None) -> str:
+    """Canonical VMRule documents of a text, others and what doesn't parse left out."""
+    import yaml
+    try:
+        docs = list(yaml.load_all(text or "", Loader=getattr(yaml, "CSafeLoader", yaml.SafeLoader)))
+    except Exception:  # malformed input of any kind has no documents
+        return "[]"
+    found = []
+    for doc in docs:
+        if isinstance(doc, dict) and doc.get("kind") == "VMRule":
+            try:
+                found.append(_check_document(doc | {"metadata": {"name": "-"}})[0])
+            except ValueError:
+                continue
+    return json.dumps([d for d in found if d], ensure_ascii=False)
+
+
+def with_rule_documents(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Put ``docs``, the VMRule documents of a text, in the place of the text.
+
+    Unlike ``parse_manifest_files`` this takes what a running evaluator takes:
+    other documents beside the rules, and rules without a manifest name.
+    """
+    ship_package(texts.sparkSession)
+    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    kept = [f for f in texts.schema.fields if f.name != text_col]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf[[f.name for f in kept]].assign(
+                docs_json=[_parse_rule_documents(t) for t in pdf[text_col].tolist()])
+
+    parsed = texts.mapInPandas(parse, T.StructType([*kept, T.StructField("docs_json", T.StringType())]))
+    return parsed.withColumn("docs", F.from_json("docs_json", DOCS_SCHEMA)).drop("docs_json")
+
+
 def parse_manifest_files(files: DataFrame, text_col: str = "text") -> DataFrame:
     """Parse every file's YAML text; one row per file.
 
