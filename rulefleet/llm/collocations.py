@@ -123,7 +123,7 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) ->
     def cut() -> np.ndarray:
         line = np.concatenate([*codes, np.zeros(LONGEST, np.int64)])
         paths = np.lib.stride_tricks.sliding_window_view(line, LONGEST)
-        paths = paths[paths[:, 0] != 0].copy()
+        paths = paths[paths[:, 0] != 0]
         for n in range(1, LONGEST):
             paths[paths[:, n - 1] == 0, n] = 0
         return paths
@@ -146,25 +146,34 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) ->
         yield cut()
 
 
-def _packed(paths: np.ndarray, weights: np.ndarray, fresh: np.ndarray) -> bytes:
-    """An automaton's new states in order, with each window's start and count."""
+def _packed(paths: np.ndarray, weights: np.ndarray, fresh: np.ndarray, frequent: np.ndarray | None) -> bytes:
+    """An automaton's new states in order, with each window's length and count.
+
+    Words are numbered by their place in the list of frequent ones, if there is one.
+    """
     new = (np.arange(LONGEST) >= fresh[:, None]) & (paths != 0)
     ends = (paths != 0).sum(axis=1).astype(np.int8)
-    raw = np.int64(len(paths)).tobytes() + fresh.tobytes() + ends.tobytes() \
-        + weights.astype(np.int32).tobytes() + paths[new].tobytes()
+    words = paths[new] if frequent is None else np.searchsorted(frequent, paths[new]).astype(np.int32)
+    # Bytes of equal weight lie together, which packs better.
+    words = np.ascontiguousarray(words.view(np.uint8).reshape(-1, words.itemsize).T)
+    raw = b"".join([np.int64(len(paths)).tobytes(), fresh.tobytes(), ends.tobytes(),
+                    weights.astype(np.int32).tobytes(), words.tobytes()])
     return np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def _unpacked(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(blob: bytes, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Paths and weights of a packed automaton."""
     raw = pa.decompress(blob[8:], int(np.frombuffer(blob[:8], np.int64)[0]), codec="zstd", asbytes=True)
     n = int(np.frombuffer(raw[:8], np.int64)[0])
     fresh, ends = np.frombuffer(raw, np.int8, n, 8), np.frombuffer(raw, np.int8, n, 8 + n)
     weights = np.frombuffer(raw, np.int32, n, 8 + 2 * n).astype(np.int64)
+    kind = np.dtype(np.int64 if frequent is None else np.int32)
+    words = np.frombuffer(raw, np.uint8, -1, 8 + 6 * n).reshape(kind.itemsize, -1)
+    words = np.ascontiguousarray(words.T).view(kind).ravel()
     columns = np.arange(LONGEST)
     new = (columns >= fresh[:, None]) & (columns < ends[:, None])
     paths = np.zeros((n, LONGEST), np.int64)
-    paths[new] = np.frombuffer(raw, np.int64, -1, 8 + 6 * n)
+    paths[new] = words if frequent is None else frequent[words]
     for c in range(LONGEST):
         # A word that isn't new is that of the last window which brought one at its place.
         source = np.maximum.accumulate(np.where(c >= fresh, np.arange(n), 0))
@@ -214,7 +223,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
             starts = np.flatnonzero(np.diff(at, prepend=-1))
             fresh[starts] = 0
             ends = np.append(starts[1:], len(at))
-            blobs = [_packed(paths[a:b], weights[a:b], fresh[a:b]) for a, b in zip(starts, ends)]
+            blobs = [_packed(paths[a:b], weights[a:b], fresh[a:b], known()) for a, b in zip(starts, ends)]
             yield pa.record_batch([pa.array(at[starts].astype(np.int32)), pa.array(blobs, pa.binary())],
                                   ["range", "automaton"])
 
@@ -222,7 +231,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
 
     def united(group: pa.Table) -> pa.Table:
         number = group["range"][0].as_py()
-        parts = [_unpacked(b.as_py()) for b in group["automaton"]]
+        parts = [_unpacked(b.as_py(), known()) for b in group["automaton"]]
         whole = CountAutomaton(np.concatenate([p for p, _ in parts]), np.concatenate([w for _, w in parts]))
         edges = bounds[max(number - 1, 0):number + 1]
         phrases, counts, used = [], [], 0

@@ -76,13 +76,14 @@ def test_ranges_within_a_frequent_phrase(spark, monkeypatch):
     assert sorted(map(tuple, co.collocations(df, min_count=20).collect())) == _brute_force(rows, 20, 2000)
 
 
-def test_automata_unite_and_survive_packing():
+@pytest.mark.parametrize("frequent", [None, np.arange(-3, 9)])
+def test_automata_unite_and_survive_packing(frequent):
     rnd = np.random.default_rng(3)
     paths = rnd.integers(1, 4, (500, 5))
     for n in range(1, 5):
         paths[(paths[:, n - 1] == 0) | (rnd.random(500) < 0.2), n] = 0
     halves = [co.CountAutomaton(p, np.ones(len(p), np.int64)) for p in (paths[:200], paths[200:])]
-    back = [co._unpacked(co._packed(a.paths, a.weights, a.fresh)) for a in halves]
+    back = [co._unpacked(co._packed(a.paths, a.weights, a.fresh, frequent), frequent) for a in halves]
     whole = co.CountAutomaton(np.concatenate([p for p, _ in back]), np.concatenate([w for _, w in back]))
     for length in range(1, 6):
         found, counts = whole.states(length)
