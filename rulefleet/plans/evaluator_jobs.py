@@ -16,6 +16,7 @@ from rulefleet.functions.times import from_epoch_seconds
 from rulefleet.operators import catalog as cat
 from rulefleet.operators import state as st
 from rulefleet.sources.history import FOR_STATE
+from rulefleet.sources.samples import dedup_samples
 from rulefleet.sources.tables import read_table
 
 
@@ -283,7 +284,7 @@ def states_across_starts(samples: DataFrame, changes: DataFrame, starts: DataFra
     The tick table is shuffled once on the rule for the run windows.
     """
     versions = cat.evaluation_versions(changes, sample_id_key)
-    s = samples.select(sample_id_key("alert_id").alias("alert_id"), "ts", "ingest_ts", "value")
+    s = dedup_samples(samples).select(sample_id_key("alert_id").alias("alert_id"), "ts", "ingest_ts", "value")
     active = st.active_candidates(s, versions).drop("first_seen")
     active = active.join(rule_owners(history), "alert_id", "left")
     breaks = starts.select("instance", F.col("start_ts").alias("break_ts"))

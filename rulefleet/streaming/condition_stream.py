@@ -1,10 +1,11 @@
 """Each rule's own condition, evaluated at every tick over the sample stream.
 
-A micro-batch reduces its samples to one row per rule and tick, the latest
-sample that arrived in time, and writes these under its own batch id.  Of two
-batches' rows for a tick the later sample stands, so a tick is complete once
-all its samples are in, in whatever order they came, and a batch replayed after
-a failure overwrites its own rows only.  No other state is kept.
+A micro-batch gives each of its samples the tick at which it counts, if it
+arrived in time, and writes these rows under its own batch id.  Reading them
+takes each sample as it first arrived and each tick's latest sample.  So a tick
+is complete once all its samples are in, in whatever order they and their repeats
+came, and a batch replayed after a failure overwrites its own rows only.  No
+other state is kept, and no batch reads what earlier ones have written.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from rulefleet.functions.times import tick_after
 from rulefleet.operators import catalog as cat
 from rulefleet.operators.joins import join_in_slices
 from rulefleet.session import fresh_dir
+from rulefleet.sources.samples import dedup_samples
 from rulefleet.sources.tables import read_table
 from rulefleet.streaming.tables import table_glob
 
 # A comparison with a number at the end of a rule expression: operator and number.
 COMPARISON = r"(==|!=|>=|<=|>|<)\s*([+-]?[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?)\s*$"
-TICK_SCHEMA = ("alert_id string, eval_ts timestamp, expr string, "
-               "last struct<ts: timestamp, sample_id: bigint, value: double>, batch_id bigint")
+SAMPLE_SCHEMA = ("sample_id bigint, ingest_ts timestamp, alert_id string, eval_ts timestamp, expr string, "
+                 "ts timestamp, value double, batch_id bigint")
 
 
 def own_condition(expr: str = "expr", value: str = "value") -> Column:
@@ -46,14 +48,18 @@ def condition_rules(changes: DataFrame) -> DataFrame:
         "expr")
 
 
-def latest_in_tick(samples: DataFrame, rules: DataFrame, delay_s: int) -> DataFrame:
-    """The latest sample of each rule and tick, by time and id, among those that arrived in time."""
-    s = samples.filter(F.col("value").isNotNull() & ~F.isnan("value")).select(
-        sample_id_key("alert_id").alias("alert_id"), "sample_id", "ts", "ingest_ts", "value")
-    ticks = join_in_slices(s, rules).withColumn("eval_ts", tick_after("ts", "interval_s"))
-    in_time = F.col("ingest_ts") <= F.col("eval_ts") + F.make_interval(secs=F.lit(delay_s))
-    return ticks.filter(in_time).groupBy("alert_id", "eval_ts", "expr").agg(
-        F.max(F.struct("ts", "sample_id", "value")).alias("last"))
+def at_ticks(samples: DataFrame, rules: DataFrame, delay_s: int) -> DataFrame:
+    """Samples, once each, with the tick ``eval_ts`` of their rule at which they count.
+
+    Samples that count nowhere (late ones, those without a value or a rule) have
+    no tick.  They stay, since a repeat of theirs doesn't count either.
+    """
+    s = dedup_samples(samples).withColumn("alert_id", sample_id_key("alert_id"))
+    ruled = join_in_slices(s, rules, how="left").withColumn("tick", tick_after("ts", "interval_s"))
+    counts = F.col("value").isNotNull() & ~F.isnan("value") \
+        & (F.col("ingest_ts") <= F.col("tick") + F.make_interval(secs=F.lit(delay_s)))
+    return ruled.select("sample_id", "ingest_ts", "alert_id", F.when(counts, F.col("tick")).alias("eval_ts"),
+                        "expr", "ts", "value")
 
 
 def start_condition_stream(samples: DataFrame, rules_fn, out_dir: str, checkpoint_dir: str,
@@ -61,10 +67,10 @@ def start_condition_stream(samples: DataFrame, rules_fn, out_dir: str, checkpoin
     """Start the stream; ``rules_fn`` gives the rules (``condition_rules``) for each micro-batch."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        latest_in_tick(batch, rules_fn(), delay_s) \
+        at_ticks(batch, rules_fn(), delay_s) \
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{out_dir}/ticks")
+            .partitionBy("batch_id").parquet(f"{out_dir}/samples")
 
     w = samples.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     return (w.trigger(availableNow=True) if available_now
@@ -76,8 +82,10 @@ def ticks_that_hold(spark: SparkSession, out_dir: str, condition: Column | None
 
     ``condition`` may use ``value`` and ``expr``; without it, each rule's own applies.
     """
-    ticks = spark.read.schema(TICK_SCHEMA).parquet(f"{out_dir}/ticks").groupBy("alert_id", "eval_ts") \
-        .agg(F.max_by("expr", "batch_id").alias("expr"), F.max("last").value.alias("value"))
+    columns = ["alert_id", "eval_ts", "expr", "ts", "value", "batch_id"]
+    first = dedup_samples(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{out_dir}/samples"), columns)
+    ticks = first.filter("eval_ts is not null").groupBy("alert_id", "eval_ts").agg(
+        F.max_by("expr", "batch_id").alias("expr"), F.max(F.struct("ts", "sample_id", "value")).value.alias("value"))
     return ticks.filter(own_condition() if condition is None else condition) \
         .select("alert_id", "eval_ts", "value")
 
@@ -95,7 +103,9 @@ def stream_rule_conditions(spark: SparkSession, root: str, delay_s: int = 60,
 
 
 # The same rows over the whole sample table, in DuckDB SQL.
-STREAM_RULE_CONDITIONS_SQL = r"""WITH r AS (
+STREAM_RULE_CONDITIONS_SQL = r"""WITH ds AS (
+  SELECT * FROM rule_samples QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingest_ts) = 1),
+r AS (
   SELECT lower(trim(alert_id)) AS rid, expr, deleted,
     CASE WHEN regexp_full_match(trim(group_interval), '0*[1-9][0-9]*[sm]')
       THEN CAST(regexp_extract(trim(group_interval), '^([0-9]+)', 1) AS BIGINT)
@@ -104,7 +114,7 @@ STREAM_RULE_CONDITIONS_SQL = r"""WITH r AS (
     PARTITION BY lower(trim(alert_id)) ORDER BY ts DESC, change_id DESC) = 1),
 s AS (SELECT r.rid, r.expr, (epoch_us(s.ts) // (iv * 1000000) + 1) * iv * 1000000 AS t,
         epoch_us(s.ingest_ts) AS ing, s.ts, s.sample_id, s.value
-      FROM rule_samples s JOIN r ON lower(trim(s.alert_id)) = r.rid
+      FROM ds s JOIN r ON lower(trim(s.alert_id)) = r.rid
       WHERE NOT coalesce(r.deleted, false) AND s.value IS NOT NULL AND NOT isnan(s.value)),
 k AS (SELECT rid, t, any_value(expr) AS expr, arg_max(value, (ts, sample_id)) AS value
       FROM s WHERE ing <= t + 60 * 1000000 GROUP BY rid, t),
