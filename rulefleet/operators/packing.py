@@ -25,6 +25,7 @@ should be dropped before packing and joined back afterwards if needed.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,20 +95,25 @@ def fill_table(sizes: np.ndarray, limit: int):
         opens[i] = opens[j] + 1
         fills[i] = last[i] if j == n else fills[j]
     leading = min(n, int(np.searchsorted(ends, limit, side="right")) + 1)
-    return _shortened(ends[:leading], opens[:leading], fills[:leading], limit)
+    return _shortened(ends[:leading].tolist(), opens, fills, limit)
 
 
-def _shortened(reach, opens, fills, limit: int):
+def _shortened(reach: list, opens: list, fills: list, limit: int) -> tuple[list, list, list]:
     """A fill table with one entry for each run of equal results, and none that no fill leads to."""
-    # No fill leaves room for more than the limit.
-    reach, opens, fills = np.minimum(reach, limit + 1), np.array(opens), np.array(fills)
-    keep = np.ones(len(reach), dtype=bool)
-    # An empty item opens a shard only as the first of all.
-    keep[1:] = reach[1:] != reach[:-1]
-    reach, opens, fills = reach[keep], opens[keep], fills[keep]
-    last = np.ones(len(reach), dtype=bool)
-    last[:-1] = (opens[1:] != opens[:-1]) | (fills[1:] != fills[:-1])
-    return reach[last].tolist(), opens[last].tolist(), fills[last].tolist()
+    out: tuple[list, list, list] = ([], [], [])
+    before = None
+    for at, o, f in zip(reach, opens, fills):
+        at = min(at, limit + 1)  # no fill leaves room for more than the limit
+        if at == before:
+            continue  # an empty item opens a shard only as the first of all
+        if before is not None and out[1][-1] == o and out[2][-1] == f:
+            out[0][-1] = at
+        else:
+            out[0].append(at)
+            out[1].append(o)
+            out[2].append(f)
+        before = at
+    return out
 
 
 # Bytes and fill table of no items at all.
@@ -129,23 +135,21 @@ def joined(first: tuple, second: tuple, limit: int) -> tuple:
         return second
     if not second[1]:
         return first
-    after = [packed_from(fill, limit, *second) for fill in first[3]]
-    reach = list(first[1])
-    opens = [o + more for o, (more, _) in zip(first[2], after)]
-    fills = [fill for _, fill in after]
+    reach, opens, fills = list(first[1]), list(first[2]), list(first[3])
+    for n, fill in enumerate(fills):
+        more, fills[n] = packed_from(fill, limit, *second)
+        opens[n] += more
     # A fill that takes in the whole first segment goes on into the second.
-    for at, o, f in zip(*second[1:]):
-        if reach[-1] > limit:
-            break
-        reach.append(first[0] + at)
-        opens.append(o)
-        fills.append(f)
+    if reach[-1] <= limit:
+        reach += [first[0] + at for at in second[1]]
+        opens += second[2]
+        fills += second[3]
     return first[0] + second[0], *_shortened(reach, opens, fills, limit)
 
 
 def packed_from(fill: int, limit: int, n_bytes: int, reach, opens, fills) -> tuple[int, int]:
     """Shards opened and final fill of a segment that starts from ``fill``."""
-    first = 0 if fill == MUST_OPEN else int(np.searchsorted(reach, limit - fill, side="right"))
+    first = 0 if fill == MUST_OPEN else bisect_right(reach, limit - fill)
     return (0, fill + n_bytes) if first == len(reach) else (opens[first], fills[first])
 
 

@@ -25,7 +25,7 @@ from rulefleet.operators.packing import MUST_OPEN, NO_ITEMS, joined, one_item, p
 from rulefleet.operators.ranking import row_positions
 from rulefleet.session import ship_package
 
-BLOCK = 256
+BLOCK = 32
 SLICE = 20_000
 
 _TABLE = "n_items long, n_bytes long, reach array<long>, opens array<long>, fills array<long>"

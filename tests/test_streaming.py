@@ -11,7 +11,7 @@ from rulefleet.streaming.catalog_stream import (
     OUTPUT_COLUMNS, read_catalog, start_catalog_upsert,
 )
 from rulefleet.streaming.shard_report_stream import REPORT_SCHEMA, start_shard_report
-from rulefleet.streaming.tables import read_latest
+from rulefleet.streaming.tables import complete_versions, read_latest, version_path, write_version
 
 
 def _split(df, folder, parts, order_col):
@@ -72,3 +72,13 @@ def test_shard_report_stream_ignores_older_dump(spark, data_dir):
         "namespace", "name", "dump_id", "size", "shown")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_old_versions_go_once_later_ones_are_there(spark, tmp_path):
+    table = f"{tmp_path}/t"
+    spark.range(99).write.parquet(version_path(table, 0))  # as an earlier run has left it
+    for batch in range(1, 8):
+        write_version(spark.range(batch), table, batch)
+    write_version(spark.range(7), table, 7)  # the same batch again, as after a failure
+    assert complete_versions(spark, table) == [0, 5, 6, 7]
+    assert read_latest(spark, table, "id long").count() == 7
