@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from rulefleet.operators.joins import join_in_slices
 from rulefleet.plans import evaluator_jobs, history_jobs, sample_jobs
 
 
@@ -33,3 +34,11 @@ def test_samples_are_folded_before_a_rule_comes_together(spark, data_dir, no_bro
     # Plans list later steps first.
     assert at("Window") < at("partial_max(value") < at("SortMergeJoin [alert_id")
     assert "_slice" in lines[at("SortMergeJoin [alert_id")]
+
+
+def test_repeated_rules_are_not_broadcast(spark, capsys):
+    samples = spark.createDataFrame([("a", 1)], "alert_id string, at long").selectExpr(
+        "alert_id", "timestamp_seconds(at) AS ts")
+    join_in_slices(samples, spark.createDataFrame([("a", 30)], "alert_id string, interval_s long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
