@@ -11,6 +11,7 @@ from rulefleet.operators.catalog import (
 )
 from rulefleet.plans.catalog_jobs import roundtrip_problems
 from rulefleet.plans.manifest_jobs import import_rules, plan_and_apply
+from rulefleet.plans.saved_outputs import save_load_test_manifests
 from rulefleet.sources.manifests import (
     flatten_manifest_rules, parse_manifest_files, scan_manifest_folder, write_manifest_files,
 )
@@ -144,3 +145,13 @@ def test_export_import_round_trip(spark):
     assert len(probs) == 3 and {p.problem for p in probs} == {"expr"}
     fewer = back.filter(F.col("rule_index") != 4)
     assert {p.problem for p in roundtrip_problems(live, fewer).collect()} == {"missing"}
+
+
+def test_written_texts_are_not_joined_to_their_manifests(spark, tmp_path, capsys):
+    keys = spark.createDataFrame([(1, 1, "info", 5), (2, 1, "info", 0)],
+                                 "manifest_index long, rule_index long, severity string, for_s long")
+    saved = save_load_test_manifests(keys, str(tmp_path))
+    saved.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {(r.path, r.n_rules) for r in saved.collect()} == {
+        ("vmrules/vmrule-00001.yaml", 1), ("vmrules/vmrule-00002.yaml", 1)}
