@@ -22,7 +22,7 @@ from rulefleet.operators.joins import join_in_slices
 from rulefleet.session import fresh_dir
 from rulefleet.sources.samples import dedup_samples
 from rulefleet.sources.tables import read_table
-from rulefleet.streaming.tables import table_glob
+from rulefleet.streaming.tables import stream_table
 
 # A comparison with a number at the end of a rule expression: operator and number.
 COMPARISON = r"(==|!=|>=|<=|>|<)\s*([+-]?[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?)\s*$"
@@ -93,9 +93,7 @@ def ticks_that_hold(spark: SparkSession, out_dir: str, condition: Column | None
 def stream_rule_conditions(spark: SparkSession, root: str, delay_s: int = 60,
                            condition: Column | None = None) -> DataFrame:
     """Run the stream over the sample table until caught up; a row per rule and tick that holds."""
-    src = read_table(spark, root, "rule_samples")
-    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1) \
-        .parquet(table_glob(root, "rule_samples"))
+    stream = stream_table(spark, root, "rule_samples")
     out = fresh_dir(spark, "rule-conditions")
     start_condition_stream(stream, lambda: condition_rules(read_table(spark, root, "rule_changes")),
                            out, f"{out}/_checkpoint", delay_s).awaitTermination()
