@@ -18,9 +18,8 @@ from rulefleet.operators import rollout as ro
 from rulefleet.plans.manifest_jobs import SHARD_LIMIT, pack_catalog
 from rulefleet.session import fresh_dir
 from rulefleet.sources.manifests import manifest_files_only, parse_manifest_files
-from rulefleet.sources.tables import read_table
 from rulefleet.streaming.tables import (
-    read_latest, read_version_before, table_glob, version_path, write_version,
+    read_latest, read_version_before, stream_table, version_path, write_version,
 )
 
 CATALOG_SCHEMA = ("manifest_name string, path string, written_ts timestamp, "
@@ -75,9 +74,7 @@ def read_rollout_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_rollout(spark: SparkSession, root: str) -> DataFrame:
     """Run the rollout stream over the manifest files until caught up; return the catalog."""
-    src = read_table(spark, root, "manifest_files")
-    stream = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
-              .parquet(table_glob(root, "manifest_files")))
+    stream = stream_table(spark, root, "manifest_files")
     out = fresh_dir(spark, "rollout-stream")
     q = start_rollout_stream(stream, out, f"{out}/_checkpoint")
     q.awaitTermination()
