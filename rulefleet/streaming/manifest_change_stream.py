@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from rulefleet.functions.ids import catalog_id
 from rulefleet.session import fresh_dir
 from rulefleet.sources.manifests import manifest_files_only, parse_manifest_files
-from rulefleet.sources.tables import read_table
 from rulefleet.streaming.keyed_state import start_appending
-from rulefleet.streaming.tables import table_glob
+from rulefleet.streaming.tables import stream_table
 
 FIELDS = ("group", "interval", "alert", "expr", "for", "labels", "annotations")
 RULES = "array<struct<alert_id: string, hashes: array<bigint>>>"
@@ -89,7 +88,7 @@ def manifest_changes(files: DataFrame) -> DataFrame:
     batch apply by time of writing, path and id.  A document replaces the whole
     manifest of its name, and the last rule of an id counts.  A failed file gives
     one row with its ``error``.  A task holds the hashes of all versions of a
-    manifest that come in one batch; the source's ``maxFilesPerTrigger`` bounds them.
+    manifest that come in one batch; the source's limit on a batch bounds them.
     """
     parsed = parse_manifest_files(manifest_files_only(
         files.select("file_id", "path", "text", "written_ts")))
@@ -139,8 +138,7 @@ def read_failures(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_manifest_changes(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over the manifest files until caught up; return the log of changed rules."""
-    stream = spark.readStream.schema(read_table(spark, root, "manifest_files").schema) \
-        .option("maxFilesPerTrigger", 1).parquet(table_glob(root, "manifest_files"))
+    stream = stream_table(spark, root, "manifest_files")
     out = fresh_dir(spark, "manifest-changes")
     start_manifest_change_stream(stream, f"{out}/log", f"{out}/checkpoint").awaitTermination()
     return read_changes(spark, f"{out}/log")
