@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rulefleet.operators import catalog as cat
 from rulefleet.session import fresh_dir
-from rulefleet.sources.tables import read_table
-from rulefleet.streaming.tables import table_glob, read_latest, read_version_before, write_version
+from rulefleet.streaming.tables import read_latest, read_version_before, stream_table, write_version
 
 CATALOG_SCHEMA = ("alert_id string, change_id bigint, updated_ts timestamp, manifest_name string, "
                   "group_name string, alert string, for_s bigint, severity string, deleted boolean")
@@ -60,9 +59,7 @@ def read_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_rule_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Run the upsert stream over the change log until caught up; return the catalog."""
-    src = read_table(spark, root, "rule_changes")
-    stream = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
-              .parquet(table_glob(root, "rule_changes")))
+    stream = stream_table(spark, root, "rule_changes")
     out = fresh_dir(spark, "catalog-stream")
     q = start_catalog_upsert(stream, f"{out}/catalog", f"{out}/_checkpoint")
     q.awaitTermination()
