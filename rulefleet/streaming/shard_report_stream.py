@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rulefleet.functions.sizes import readable_size
 from rulefleet.session import fresh_dir
 from rulefleet.sources.configmaps import parse_configmap_dumps
-from rulefleet.sources.tables import read_table
-from rulefleet.streaming.tables import table_glob, read_latest, read_version_before, write_version
+from rulefleet.streaming.tables import read_latest, read_version_before, stream_table, write_version
 
 NEEDLE = "rulefiles"
 REPORT_SCHEMA = "namespace string, name string, dump_id bigint, size bigint, shown string"
@@ -60,9 +59,7 @@ def start_shard_report(dumps: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def stream_shard_size_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the report stream over the dumps until caught up; return the report."""
-    src = read_table(spark, root, "configmap_dumps")
-    stream = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
-              .parquet(table_glob(root, "configmap_dumps")))
+    stream = stream_table(spark, root, "configmap_dumps")
     out = fresh_dir(spark, "shard-report-stream")
     q = start_shard_report(stream, f"{out}/report", f"{out}/_checkpoint")
     q.awaitTermination()
