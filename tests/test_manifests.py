@@ -13,7 +13,8 @@ from rulefleet.plans.catalog_jobs import roundtrip_problems
 from rulefleet.plans.manifest_jobs import import_rules, plan_and_apply
 from rulefleet.plans.saved_outputs import save_load_test_manifests
 from rulefleet.sources.manifests import (
-    flatten_manifest_rules, parse_manifest_files, scan_manifest_folder, write_manifest_files,
+    flatten_manifest_rules, parse_manifest_files, scan_manifest_folder, with_rule_documents,
+    write_manifest_files,
 )
 
 GOOD = """apiVersion: operator.victoriametrics.com/v1beta1
@@ -155,3 +156,11 @@ def test_written_texts_are_not_joined_to_their_manifests(spark, tmp_path, capsys
     assert "Join" not in capsys.readouterr().out
     assert {(r.path, r.n_rules) for r in saved.collect()} == {
         ("vmrules/vmrule-00001.yaml", 1), ("vmrules/vmrule-00002.yaml", 1)}
+
+
+def test_few_files_are_parsed_at_a_time(spark, capsys):
+    files = spark.createDataFrame([("a.yaml", "kind: VMRule")], "path string, text string")
+    for parsed in (parse_manifest_files(files), with_rule_documents(files)):
+        parsed.filter("size(docs) > 0").explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan
