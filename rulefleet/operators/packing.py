@@ -27,6 +27,8 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -116,35 +118,87 @@ def _shortened(reach: list, opens: list, fills: list, limit: int) -> tuple[list,
     return out
 
 
-# Bytes and fill table of no items at all.
-NO_ITEMS = (0, [], [], [])
+@dataclass
+class FillTables:
+    """Bytes and fill tables of many segments, the tables one after another.
 
+    The last segment always is one of no items.
+    """
 
-def one_item(size: int, limit: int) -> tuple:
-    """Bytes and fill table of a single item."""
-    return size, [min(size, limit + 1)], [1], [MUST_OPEN if size > limit else size]
+    limit: int
+    n_bytes: np.ndarray
+    offsets: np.ndarray
+    reach: np.ndarray
+    opens: np.ndarray
+    fills: np.ndarray
+
+    @classmethod
+    def of_items(cls, sizes: np.ndarray, present: np.ndarray, limit: int) -> FillTables:
+        """A segment for each single item, without it where it isn't present."""
+        there = sizes[present]
+        return cls(limit, np.append(np.where(present, sizes, 0), 0),
+                   np.concatenate([[0], np.cumsum(present), [len(there)]]),
+                   np.minimum(there, limit + 1), np.ones_like(there), np.where(there > limit, MUST_OPEN, there))
+
+    def _entries(self, which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of some tables stand, and for each which of these tables it is from."""
+        owner = np.repeat(np.arange(len(which)), counts)
+        return np.arange(len(owner)) + (self.offsets[which] - np.cumsum(counts) + counts)[owner], owner
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.n_bytes)), np.diff(self.offsets)) * (self.limit + 2) + self.reach
+
+    def packed_from(self, which: np.ndarray, fill: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shards opened and final fill of each segment ``which[i]`` that starts from ``fill[i]``."""
+        if not len(self.reach):
+            return np.zeros_like(fill), fill
+        room = np.searchsorted(self._keys, which * (self.limit + 2) + self.limit - fill, side="right")
+        opener = np.where(fill == MUST_OPEN, self.offsets[which], room)
+        taken_in = opener == self.offsets[which + 1]
+        opener = np.minimum(opener, len(self.reach) - 1)
+        return (np.where(taken_in, 0, self.opens[opener]),
+                np.where(taken_in, fill + self.n_bytes[which], self.fills[opener]))
+
+    def joined(self, first: np.ndarray, second: np.ndarray) -> FillTables:
+        """Each segment ``first[i]`` with ``second[i]`` behind it, and one of no items.
+
+        Packing both takes no look at their items, so a tree of segments that
+        are joined two by two is kept up to date by joining along one path.
+        """
+        none = len(self.n_bytes) - 1
+        first, second = np.append(first, none), np.append(second, none)
+        lengths = np.diff(self.offsets)
+        at, owner = self._entries(first, lengths[first])
+        more_opens, fills = self.packed_from(second[owner], self.fills[at])
+        # A fill that takes in the whole first segment goes on into the second.
+        goes_on = lengths[first] == 0
+        filled = np.flatnonzero(~goes_on)
+        goes_on[filled] = self.reach[self.offsets[first[filled] + 1] - 1] <= self.limit
+        more, more_owner = self._entries(second, np.where(goes_on, lengths[second], 0))
+        order = np.argsort(np.concatenate([owner, more_owner]), kind="stable")
+        columns = [np.concatenate(pair)[order] for pair in (
+            (owner, more_owner),
+            (self.reach[at], np.minimum(self.n_bytes[first[more_owner]] + self.reach[more], self.limit + 1)),
+            (self.opens[at] + more_opens, self.opens[more]), (fills, self.fills[more]))]
+        # As in ``_shortened``: of equal reaches the first counts, of equal results the last.
+        differs = lambda *of: np.any([c[1:] != c[:-1] for c in of], axis=0)
+        if len(order):
+            keep = np.append(True, differs(columns[0], columns[1]))
+            columns = [c[keep] for c in columns]
+            keep = np.append(differs(columns[0], columns[2], columns[3]), True)
+            columns = [c[keep] for c in columns]
+        ends = np.cumsum(np.bincount(columns[0], minlength=len(first)))
+        return FillTables(self.limit, self.n_bytes[first] + self.n_bytes[second], np.append(0, ends), *columns[1:])
 
 
 def joined(first: tuple, second: tuple, limit: int) -> tuple:
-    """Bytes and fill table of two consecutive segments, each given as bytes and fill table.
-
-    Packing both takes no look at their items, so a tree of segments that are
-    joined two by two is kept up to date by joining along one path.
-    """
-    if not first[1]:
-        return second
-    if not second[1]:
-        return first
-    reach, opens, fills = list(first[1]), list(first[2]), list(first[3])
-    for n, fill in enumerate(fills):
-        more, fills[n] = packed_from(fill, limit, *second)
-        opens[n] += more
-    # A fill that takes in the whole first segment goes on into the second.
-    if reach[-1] <= limit:
-        reach += [first[0] + at for at in second[1]]
-        opens += second[2]
-        fills += second[3]
-    return first[0] + second[0], *_shortened(reach, opens, fills, limit)
+    """Bytes and fill table of two consecutive segments, each given as bytes and fill table."""
+    both = FillTables(limit, np.array([first[0], second[0], 0]),
+                      np.cumsum([0, len(first[1]), len(second[1]), 0]),
+                      *[np.array([*a, *b], dtype=np.int64) for a, b in zip(first[1:], second[1:])])
+    whole = both.joined(np.array([0]), np.array([1]))
+    return int(whole.n_bytes[0]), whole.reach.tolist(), whole.opens.tolist(), whole.fills.tolist()
 
 
 def packed_from(fill: int, limit: int, n_bytes: int, reach, opens, fills) -> tuple[int, int]:

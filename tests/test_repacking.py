@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from rulefleet.operators.packing import next_fit
+from rulefleet.operators.packing import MUST_OPEN, FillTables, next_fit
 from rulefleet.operators.repacking import packing_history
 from rulefleet.plans.catalog_jobs import catalog_shard_history
 
@@ -63,3 +63,18 @@ def test_change_log_equals_a_repack_per_change(spark, data_dir, scale, limit):
                      "start" if shards is None else "reload" if now == shards else "restart"))
         shards = now
     assert sorted(map(tuple, catalog_shard_history(spark, root, limit).collect())) == sorted(want)
+
+
+def test_many_segments_are_packed_at_once():
+    rnd = random.Random(8)
+    parts = [np.array([rnd.choice([0, rnd.randint(1, 9), rnd.randint(1, 24)]) for _ in range(2)], dtype=np.int64)
+             for _ in range(400)]
+    # The second item of every fifth segment is missing.
+    there = np.array([[True, n % 5 > 0] for n in range(400)])
+    items = FillTables.of_items(np.concatenate(parts), there.ravel(), 20)
+    pairs = items.joined(np.arange(0, 800, 2), np.arange(1, 800, 2))
+    for fill in range(MUST_OPEN, 21):
+        opened, final = pairs.packed_from(np.arange(400), np.full(400, fill))
+        for n, sizes in enumerate(parts):
+            alone = next_fit(sizes[there[n]], 20, fill)
+            assert (opened[n], final[n]) == (alone[0].sum(), alone[2])
