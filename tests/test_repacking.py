@@ -9,6 +9,7 @@ import pytest
 from rulefleet.operators.packing import MUST_OPEN, FillTables, next_fit
 from rulefleet.operators.repacking import packing_history
 from rulefleet.plans.catalog_jobs import catalog_shard_history
+from rulefleet.plans.manifest_jobs import reshard_steps
 
 
 def _shards(sizes, limit):
@@ -78,3 +79,13 @@ def test_many_segments_are_packed_at_once():
         for n, sizes in enumerate(parts):
             alone = next_fit(sizes[there[n]], 20, fill)
             assert (opened[n], final[n]) == (alone[0].sum(), alone[2])
+
+
+def test_no_task_of_a_rollout_replay_gets_all_names(spark, capsys):
+    files = spark.createDataFrame([(1, ["a", "b"], 30), (2, ["b"], 80)],
+                                  "position long, names array<string>, bytes long")
+    steps = reshard_steps(files, 100, 2)
+    steps.explain()
+    plan = capsys.readouterr().out
+    assert "block#" in plan and "name#" not in plan
+    assert sorted(map(tuple, steps.collect())) == [(1, 1, 60, "start"), (2, 2, 110, "restart")]
