@@ -81,9 +81,14 @@ def ticks_that_hold(spark: SparkSession, out_dir: str, condition: Column | None
     """Rules and ticks where the condition holds: ``alert_id``, ``eval_ts`` and ``value``.
 
     ``condition`` may use ``value`` and ``expr``; without it, each rule's own applies.
+
+    A batch has stored each sample once, so rows have next to no repeats to fold
+    before the shuffle.  They go as they lie in the files, where those of a rule are
+    together and pack well, and are sorted by sample only once they have arrived.
     """
     columns = ["alert_id", "eval_ts", "expr", "ts", "value", "batch_id"]
-    first = dedup_samples(spark.read.schema(SAMPLE_SCHEMA).parquet(f"{out_dir}/samples"), columns)
+    rows = spark.read.schema(SAMPLE_SCHEMA).parquet(f"{out_dir}/samples")
+    first = dedup_samples(rows.repartition("sample_id"), columns)
     ticks = first.filter("eval_ts is not null").groupBy("alert_id", "eval_ts").agg(
         F.max_by("expr", "batch_id").alias("expr"), F.max(F.struct("ts", "sample_id", "value")).value.alias("value"))
     return ticks.filter(own_condition() if condition is None else condition) \

@@ -1,5 +1,6 @@
 """Rule conditions over the sample stream: own and given conditions, restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from rulefleet.streaming.condition_stream import (
     stream_rule_conditions, ticks_that_hold,
 )
 from tests.oracle import compare, duck
+from tests.test_state_stream import CHANGE_SCHEMA, SAMPLE_SCHEMA
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -42,3 +44,35 @@ def test_slices_in_any_order_with_restarts_and_a_given_condition(spark, data_dir
     got = ticks_that_hold(spark, out, low)
     want = stream_rule_conditions(spark, root, condition=low)
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+_ts = lambda s: None if s is None else dt.datetime.fromtimestamp(s, tz=dt.timezone.utc)
+
+
+def _streamed(spark, folder, batches):
+    """Run one stream over batches of made-up samples: id, rule, sample time, arrival and value."""
+    rules = condition_rules(spark.createDataFrame(
+        [(1, _ts(0), "m", "g", "30s", "A", "r", "x > 50", "0s", {}, {}, False)], CHANGE_SCHEMA))
+    for rows in batches:
+        spark.createDataFrame([(i, r, _ts(t), _ts(g), v) for i, r, t, g, v in rows], SAMPLE_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        start_condition_stream(spark.readStream.schema(SAMPLE_SCHEMA).parquet(f"{folder}/in"), lambda: rules,
+                               f"{folder}/out", f"{folder}/out/ckpt").awaitTermination()
+    return ticks_that_hold(spark, f"{folder}/out")
+
+
+def test_missing_ids_and_times(spark, tmp_path):
+    first = [(None, "r", 10, 11, 90.0), (None, "r", 40, 41, 95.0), (1, "r", 190, 191, 60.0)]
+    second = [(None, "r", 70, 71, 99.0), (1, "r", 220, 221, 99.0), (2, None, 100, 101, 80.0),
+              (3, "r", 130, None, 80.0), (4, "r", None, 150, 80.0), (5, "r", 160, 161, 70.0)]
+    # Samples without an id are taken for one sample.
+    held = _streamed(spark, tmp_path, [first, second]).select("alert_id", F.unix_seconds("eval_ts"), "value")
+    assert sorted(map(tuple, held.collect())) == [("r", 30, 90.0), ("r", 180, 70.0), ("r", 210, 60.0)]
+
+
+def test_stored_samples_are_sorted_after_their_shuffle_only(spark, tmp_path, capsys):
+    _streamed(spark, tmp_path, [[(1, "r", 10, 11, 90.0)]]).explain()
+    lines = capsys.readouterr().out.splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "hashpartitioning(sample_id" in line)
+    # Plans list later steps first.
+    assert not any("Sort" in line or "Exchange" in line for line in lines[shuffle + 1:])
