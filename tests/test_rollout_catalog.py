@@ -7,7 +7,11 @@ import pytest
 import yaml
 from pyspark.sql import functions as F
 
-from rulefleet.plans.manifest_jobs import apply_rollout_to_catalog, rollout_manifests_job
+from rulefleet.operators.rollout import winning_documents
+from rulefleet.plans.manifest_jobs import (
+    MERGED_COLUMNS, apply_rollout_to_catalog, merge_rollout, rollout_manifests_job,
+)
+from rulefleet.sources.manifests import parse_manifest_files
 from rulefleet.sources.tables import VersionedTable
 
 
@@ -88,3 +92,31 @@ def test_report_equals_a_file_by_file_rollout(spark, data_dir, tmp_path, scale):
     assert os.listdir(f"{out}/catalog") == ["version=000000000000"]
     assert spark.read.json(f"{out}/annotations").count() == notes == len(good)
     assert spark.read.parquet(f"{out}/failed").count() == len(files) - len(good)
+
+
+def _merged(spark, rules, texts):
+    """Merge made-up files into rules given by id and manifest."""
+    kinds = {"labels": "map<string,string>", "annotations": "map<string,string>"}
+    catalog = spark.createDataFrame(rules, "alert_id string, manifest_name string").select(
+        *[c if c in ("alert_id", "manifest_name") else F.lit(None).cast(kinds.get(c, "string")).alias(c)
+          for c in MERGED_COLUMNS])
+    docs = parse_manifest_files(_files(spark, texts)).select(
+        "path", F.lit(1).alias("position"), F.explode("docs").alias("doc")).withColumn("name", F.col("doc.name"))
+    return merge_rollout(catalog, winning_documents(docs))
+
+
+def test_missing_and_repeated_ids_in_the_catalog(spark):
+    rules = [("a/g/1", "a"), ("x", "a"), ("x", "a"), (None, "a"), ("y", None), ("z", "k"), ("z", "k"), (None, "k")]
+    merged, report = _merged(spark, rules, [("1.yaml", "a", "A"), ("2.yaml", "new", "B")])
+    assert sorted(map(tuple, report.collect()), key=str) == sorted([
+        ("a", "replaced", "1.yaml", 3, 1, 2), ("new", "created", "2.yaml", 0, 1, 0),
+        ("k", "kept", None, 2, 2, 0), (None, "kept", None, 1, 1, 0)], key=str)
+    left = [(r.alert_id, r.manifest_name) for r in merged.collect()]
+    assert sorted(left, key=str) == sorted([("a/g/1", "a"), ("new/g/1", "new"), *rules[4:]], key=str)
+
+
+def test_merged_rules_are_written_without_another_shuffle(spark, capsys):
+    merged, _ = _merged(spark, [("x", "a"), ("y", "b")], [("1.yaml", "a", "A")])
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Exchange" not in plan and "Join" not in plan
