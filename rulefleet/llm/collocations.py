@@ -17,7 +17,9 @@ start state, and the weight of a state is how often its phrase occurs.
 Words that are too rare to be in a frequent phrase end the windows around them.
 Their list is a filter of bounded size: if there are more frequent words than
 ``MOST_WORDS``, windows are simply longer.  Words are told apart by 64-bit
-hashes of language and word.
+hashes of language and word.  Listed words go by their number in the list, where
+the most frequent come first: automata of small numbers are quick to sort and
+pack well, however long the list grows with the texts.
 """
 
 from collections.abc import Iterator
@@ -86,18 +88,32 @@ class CountAutomaton:
         return self.paths[first, :length][whole], counts[whole]
 
 
-def _order(paths: np.ndarray) -> np.ndarray:
+class FrequentWords:
+    """The frequent words' hashes, ``codes``, by number from 1; 0 stands for all other words."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.codes = np.append(0, codes[np.argsort(-counts, kind="stable")])
+        self.numbers = (np.argsort(self.codes[1:]) + 1).astype(np.int32)
+        self.sorted = self.codes[self.numbers]
+
+    def number(self, code: int) -> int:
+        at = int(np.searchsorted(self.sorted, code))
+        return int(self.numbers[at]) if at < len(self.sorted) and self.sorted[at] == code else 0
+
+
+def _order(paths: np.ndarray, frequent: FrequentWords | None) -> np.ndarray:
     """Numbers that order windows word by word, by the first bits of each word's hash."""
     number = np.zeros(len(paths), np.int64)
     for n, bits in enumerate(_BITS):
-        number = number << bits | (paths[:, n].view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+        codes = paths[:, n] if frequent is None else frequent.codes[paths[:, n]]
+        number = number << bits | (codes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
     return number
 
 
 class _Words(dict):
-    """Word to hash in one language; 0 for words that are too rare."""
+    """Word to number, or to hash without a list, in one language; 0 for words that are too rare."""
 
-    def __init__(self, language: str, frequent: np.ndarray | None):
+    def __init__(self, language: str, frequent: FrequentWords | None):
         # An end of line stands for a break between pieces.
         super().__init__({b"\n": 0})
         self.seed = xxhash.xxh64_intdigest(language.encode("utf-8", "replace"), _SEED)
@@ -107,21 +123,21 @@ class _Words(dict):
         code = xxhash.xxh64_intdigest(word, self.seed)
         code -= (code >> 63) << 64
         if self.frequent is not None:
-            at = int(np.searchsorted(self.frequent, code))
-            code = code if at < len(self.frequent) and self.frequent[at] == code else 0
+            code = self.frequent.number(code)
         if len(self) < _CACHED_WORDS and len(word) <= _CACHED_LENGTH:
             self[word] = code
         return code
 
 
-def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) -> Iterator[np.ndarray]:
-    """The windows at all places of texts, as rows of hashes, by batches."""
+def _windows(batches: Iterator[pa.RecordBatch], frequent: FrequentWords | None) -> Iterator[np.ndarray]:
+    """The windows at all places of texts, as rows of numbers or hashes, by batches."""
+    kind = np.int64 if frequent is None else np.int32
     languages: dict[str, _Words] = {}
     codes: list[np.ndarray] = []
     size = 0
 
     def cut() -> np.ndarray:
-        line = np.concatenate([*codes, np.zeros(LONGEST, np.int64)])
+        line = np.concatenate([*codes, np.zeros(LONGEST, kind)])
         paths = np.lib.stride_tricks.sliding_window_view(line, LONGEST)
         paths = paths[paths[:, 0] != 0]
         for n in range(1, LONGEST):
@@ -137,7 +153,7 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) ->
                 languages[lang] = _Words(lang, frequent)
             words = languages[lang]
             tokens = body.encode("utf-8", "replace").translate(_FOLD).replace(b"\n", b" \n ").split(b" ")
-            codes.append(np.array([words[t] for t in tokens if t] + [0], np.int64))
+            codes.append(np.array([words[t] for t in tokens if t] + [0], kind))
             size += len(codes[-1])
             if size >= _WINDOWS_AT_ONCE:
                 yield cut()
@@ -146,14 +162,12 @@ def _windows(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None) ->
         yield cut()
 
 
-def _packed(paths: np.ndarray, weights: np.ndarray, fresh: np.ndarray, frequent: np.ndarray | None) -> bytes:
-    """An automaton's new states in order, with each window's length and count.
-
-    Words are numbered by their place in the list of frequent ones, if there is one.
-    """
+def _packed(paths: np.ndarray, weights: np.ndarray, fresh: np.ndarray,
+            frequent: FrequentWords | None) -> bytes:
+    """An automaton's new states in order, with each window's length and count."""
     new = (np.arange(LONGEST) >= fresh[:, None]) & (paths != 0)
     ends = (paths != 0).sum(axis=1).astype(np.int8)
-    words = paths[new] if frequent is None else np.searchsorted(frequent, paths[new]).astype(np.int32)
+    words = paths[new].astype(np.int64 if frequent is None else np.int32, copy=False)
     # Bytes of equal weight lie together, which packs better.
     words = np.ascontiguousarray(words.view(np.uint8).reshape(-1, words.itemsize).T)
     raw = b"".join([np.int64(len(paths)).tobytes(), fresh.tobytes(), ends.tobytes(),
@@ -161,7 +175,7 @@ def _packed(paths: np.ndarray, weights: np.ndarray, fresh: np.ndarray, frequent:
     return np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def _unpacked(blob: bytes, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(blob: bytes, frequent: FrequentWords | None) -> tuple[np.ndarray, np.ndarray]:
     """Paths and weights of a packed automaton."""
     raw = pa.decompress(blob[8:], int(np.frombuffer(blob[:8], np.int64)[0]), codec="zstd", asbytes=True)
     n = int(np.frombuffer(raw[:8], np.int64)[0])
@@ -172,8 +186,8 @@ def _unpacked(blob: bytes, frequent: np.ndarray | None) -> tuple[np.ndarray, np.
     words = np.ascontiguousarray(words.T).view(kind).ravel()
     columns = np.arange(LONGEST)
     new = (columns >= fresh[:, None]) & (columns < ends[:, None])
-    paths = np.zeros((n, LONGEST), np.int64)
-    paths[new] = words if frequent is None else frequent[words]
+    paths = np.zeros((n, LONGEST), kind)
+    paths[new] = words
     for c in range(LONGEST):
         # A word that isn't new is that of the last window which brought one at its place.
         source = np.maximum.accumulate(np.where(c >= fresh, np.arange(n), 0))
@@ -195,9 +209,9 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
     """All phrases of up to five words that occur ``min_count`` times: ``phrase`` (codes) and ``f``."""
     spark = docs.sparkSession
     ship_package(spark)
-    rare_left_out = words.filter(F.col("n") >= min_count).select("code").limit(MOST_WORDS + 1).toArrow()
+    rare_left_out = words.filter(F.col("n") >= min_count).select("code", "n").limit(MOST_WORDS + 1).toArrow()
     frequent = None if len(rare_left_out) > MOST_WORDS else spark.sparkContext.broadcast(
-        np.sort(rare_left_out["code"].to_numpy()))
+        FrequentWords(rare_left_out["code"].to_numpy(), rare_left_out["n"].to_numpy()))
     known = lambda: None if frequent is None else frequent.value
     texts = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
 
@@ -206,7 +220,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths in _windows(batches, known()):
-            yield pa.record_batch([pa.array(_order(paths))], ["place"])
+            yield pa.record_batch([pa.array(_order(paths, known()))], ["place"])
 
     share = min(1.0, ranges * _SAMPLE / max(total, 1))
     cuts = texts.sample(share, seed=_SEED).mapInArrow(places, "place long").agg(F.percentile_approx(
@@ -216,7 +230,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
     def automata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths in _windows(batches, known()):
             whole = CountAutomaton(paths, np.ones(len(paths), np.int64))
-            at = np.searchsorted(bounds, _order(whole.paths), side="right")
+            at = np.searchsorted(bounds, _order(whole.paths, known()), side="right")
             turn = np.argsort(at, kind="stable")
             at, paths, weights = at[turn], whole.paths[turn], whole.weights[turn]
             fresh = CountAutomaton._first_difference(paths)
@@ -239,10 +253,10 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, lang: st
             found, f = whole.states(length)
             used += _BITS[length - 1]
             # States whose beginnings share a bound's bits may go on in a range beside this one.
-            padded = np.zeros((len(found), LONGEST), np.int64)
+            padded = np.zeros((len(found), LONGEST), found.dtype)
             padded[:, :length] = found
-            keep = (f >= min_count) | np.isin(_order(padded) >> (63 - used), edges >> (63 - used))
-            phrases += found[keep].tolist()
+            keep = (f >= min_count) | np.isin(_order(padded, known()) >> (63 - used), edges >> (63 - used))
+            phrases += (found[keep] if known() is None else known().codes[found[keep]]).tolist()
             counts.append(f[keep])
         return pa.table([pa.array(phrases, kind[0].type), pa.array(np.concatenate(counts))], schema=kind)
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rulefleet.llm import collocations as co
@@ -91,6 +92,29 @@ def test_automata_unite_and_survive_packing(frequent):
         assert dict(zip(map(tuple, found.tolist()), counts.tolist())) == want
 
 
+def test_listed_words_are_numbered_by_frequency():
+    frequent = co.FrequentWords(np.array([7, -5, 90, 3]), np.array([10, 40, 20, 10]))
+    assert frequent.codes.tolist() == [0, -5, 90, 7, 3]
+    assert [frequent.number(c) for c in (-5, 90, 7, 3, 0, 91, -6)] == [1, 2, 3, 4, 0, 0, 0]
+    none = co.FrequentWords(np.array([], np.int64), np.array([], np.int64))
+    assert none.codes.tolist() == [0] and none.number(5) == 0
+
+
+def test_packed_automata_do_not_grow_with_the_list_of_words():
+    # Made-up texts of 200 words, beside which the longer list has words that occur less.
+    texts = [" ".join(random.Random(n).choices([f"w{i}" for i in range(200)], k=500)) for n in range(20)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    used = np.unique(np.concatenate([p[:, 0] for p in co._windows([batch], None)]))
+    others = np.random.default_rng(1).integers(-1 << 63, 1 << 63, 50_000, np.int64)
+
+    def size(extra):
+        frequent = co.FrequentWords(np.append(others[:extra], used), np.repeat([100, 500], [extra, len(used)]))
+        automata = [co.CountAutomaton(p, np.ones(len(p), np.int64)) for p in co._windows([batch], frequent)]
+        return sum(len(co._packed(a.paths, a.weights, a.fresh, frequent)) for a in automata)
+
+    assert len(used) == 200 and size(50_000) == size(0)
+
+
 def test_odd_documents(spark):
     rows = [(r.source, r.text) for r in odd_documents(spark).selectExpr("nullif(string(row), '2') source", "text").collect()]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, text string, f int, phrase string")
